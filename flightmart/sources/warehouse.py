@@ -24,20 +24,31 @@ def default_location(spark: SparkSession, table: str) -> str:
     return state_path(spark, "warehouse", table.replace(".", "/"))
 
 
+def table_location(spark: SparkSession, table: str) -> str | None:
+    """Storage location of a catalog table, or None when the table does not exist."""
+    if not spark.catalog.tableExists(table):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").select("data_type").collect()
+    return rows[0][0] if rows else None
+
+
 def replace_table(
     df: DataFrame,
     table: str,
     partition_by: str | None = None,
     location: str | None = None,
 ) -> DataFrame:
-    """Replace ``table`` with the rows of ``df`` and return the table read back."""
+    """Replace ``table`` with the rows of ``df`` and return the table read back.
+
+    An existing table keeps its location; a new one goes to ``location``
+    or the default location under the shared folder.
+    """
     spark = df.sparkSession
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    if not spark.catalog.tableExists(table):
-        writer = writer.option("path", location or default_location(spark, table))
-    writer.saveAsTable(table)
+    path = location or table_location(spark, table) or default_location(spark, table)
+    writer.option("path", path).saveAsTable(table)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
@@ -74,7 +85,15 @@ def partition_refresh(batch: DataFrame, table: str) -> DataFrame:
     spark = batch.sparkSession
     columns = spark.table(table).columns
     rows = _rebalanced(with_departure_date(batch)).select(*columns)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+    # insertInto follows the session's overwrite mode, so switch it to
+    # dynamic for this one statement and put the caller's value back.
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        rows.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
