@@ -164,7 +164,7 @@ def co_travelers(spark: SparkSession, source: "TableSource | str", min_shared: i
 def canonical_name(c: "F.Column | str"):
     """Trim, collapse inner white space to one space, upper-case."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.upper(F.regexp_replace(F.trim(F.regexp_replace(col, r"\s+", " ")), r"\s+", " "))
+    return F.upper(F.trim(F.regexp_replace(col, r"\s+", " ")))
 
 
 def passenger_name_conflicts(spark: SparkSession, source: "TableSource | str") -> DataFrame:
@@ -273,3 +273,10 @@ SELECT passenger_id, count(DISTINCT passenger_name)::BIGINT AS raw_names,
        count(*)::BIGINT AS tickets
 FROM tickets WHERE passenger_id IS NOT NULL GROUP BY passenger_id HAVING count(DISTINCT passenger_name) > 1
 """
+
+PASSENGER_CONTACTS_SQL = """
+SELECT ticket_no, passenger_id,
+  CASE WHEN json_valid(contact_data) AND try(json_type(contact_data)) = 'OBJECT' THEN try(json_extract_string(contact_data, '$.phone')) END AS phone,
+  CASE WHEN json_valid(contact_data) AND try(json_type(contact_data)) = 'OBJECT' THEN try(json_extract_string(contact_data, '$.email')) END AS email
+FROM (SELECT DISTINCT ON (ticket_no) * FROM tickets)
+"""

@@ -71,3 +71,43 @@ def results_mart(
 ) -> DataFrame:
     """Answer every question and replace ``results_table`` with the answers; returns the table."""
     return publish_results(answers(spark, source), results_table)
+
+
+def _mart_sql() -> str:
+    """Reference SQL of the whole mart, rendered from the questions' own SQL."""
+    from flightmart.plans import bookings as b, network as n, operations as o, passengers as p
+
+    def text(expr: str) -> str:
+        return f"CAST({expr} AS VARCHAR)"
+
+    def packed(*cols: str) -> str:
+        return " || '|' || ".join(text(c) for c in cols)
+
+    parts = {
+        1: (b.MAX_PARTY_SIZE_SQL, text("max_party_size")),
+        2: (b.BOOKINGS_ABOVE_ROW_RATIO_SQL, text("bookings")),
+        3: (b.REPEATED_PARTIES_SQL, text("repeated_parties")),
+        4: (b.PARTY_MANIFEST_SQL, packed("book_ref", "passenger_id", "passenger_name", "contact_data")),
+        5: (p.MAX_LEGS_PER_BOOKING_SQL, text("max_legs")),
+        6: (p.MAX_LEGS_PER_BOOKING_PASSENGER_SQL, text("max_legs")),
+        7: (p.MAX_LEGS_PER_PASSENGER_SQL, text("max_legs")),
+        8: (p.LOWEST_SPENDERS_SQL, packed("passenger_id", "passenger_name", "contact_data", "total")),
+        9: (p.LONGEST_FLYERS_SQL, packed("passenger_id", "passenger_name", "contact_data", "flight_time")),
+        10: (n.MULTI_AIRPORT_CITIES_SQL, text("city")),
+        11: (n.LEAST_CONNECTED_CITIES_SQL, text("city")),
+        13: (n.NO_DIRECT_FLIGHT_SQL, text("city")),
+        14: (o.TOP_MODEL_BY_FLIGHTS_SQL, text("model")),
+        15: (o.TOP_MODEL_BY_PASSENGERS_SQL, text("model")),
+        16: (o.SCHEDULE_DEVIATION_SQL, text("deviation_minutes")),
+        17: (n.DESTINATIONS_ON_DAY_SQL, text("city")),
+        18: (o.TOP_REVENUE_FLIGHTS_SQL, text("flight_id")),
+        19: (o.QUIETEST_DAY_SQL, text("day")),
+        20: (o.DAILY_DEPARTURES_SQL, text("departures_per_day")),
+        21: (o.LONG_HAUL_ORIGINS_SQL, text("city")),
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT CAST({qid} AS INT) AS id, {render} AS response FROM ({sql.strip()}) AS q{qid}" for qid, (sql, render) in parts.items()
+    )
+
+
+RESULTS_MART_SQL = _mart_sql()

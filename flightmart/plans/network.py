@@ -199,3 +199,14 @@ walk(origin, destination, hops) AS (
   WHERE w.hops < (SELECT count(DISTINCT c) FROM (SELECT src AS c FROM e UNION SELECT dst FROM e)) AND w.origin <> e.dst)
 SELECT origin, destination, min(hops)::INT AS hops FROM walk GROUP BY 1, 2
 """
+
+CONNECTED_CITY_GROUPS_SQL = f"""
+WITH RECURSIVE {_EDGES_SQL},
+u AS (SELECT src, dst FROM e UNION SELECT dst, src FROM e),
+reach(node, other) AS (
+  SELECT src, src FROM u
+  UNION
+  SELECT r.node, u.dst FROM reach r JOIN u ON u.src = r.other),
+comp AS (SELECT node, min(other) AS group_id FROM reach GROUP BY node)
+SELECT node AS city, group_id, count(*) OVER (PARTITION BY group_id)::BIGINT AS group_size FROM comp
+"""

@@ -51,9 +51,7 @@ def model_passenger_counts_frame(spark: SparkSession, source) -> DataFrame:
     tickets = read_table(spark, source, "tickets")
     per_ticket = tickets.groupBy("ticket_no").agg(F.count("passenger_id").alias("people"))
     legs = read_table(spark, source, "ticket_flights").select("ticket_no", "flight_id")
-    per_flight = legs.join(per_ticket, "ticket_no").groupBy("flight_id").agg(
-        F.sum("people").alias("boardings"), F.count(F.lit(1)).alias("joined")
-    )
+    per_flight = legs.join(per_ticket, "ticket_no").groupBy("flight_id").agg(F.sum("people").alias("boardings"))
     landed = _flights(spark, source).where(arrived()).select("flight_id", "aircraft_code")
     return (
         landed.join(per_flight, "flight_id")

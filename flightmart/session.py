@@ -23,7 +23,11 @@ ADAPTIVE_SETTINGS = {
 
 def builder(app_name: str = "flightmart", master: str | None = None, shuffle_partitions: int | None = None):
     """A session builder with the adaptive settings applied."""
-    b = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    b = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     if master:
         b = b.master(master)
     for key, value in ADAPTIVE_SETTINGS.items():

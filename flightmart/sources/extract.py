@@ -52,7 +52,7 @@ def extract_jdbc(
     props = dict(properties or {})
     props.setdefault("fetchsize", str(fetch_size))
     if name in SCHEMAS:
-        props.setdefault("customSchema", SCHEMAS[name].replace(" timestamp", " timestamp"))
+        props.setdefault("customSchema", SCHEMAS[name])
     table = dbtable or name
     if slice_column and lower is not None and upper is not None and slices > 1:
         df = spark.read.jdbc(url, table, predicates=slice_predicates(slice_column, lower, upper, slices), properties=props)
