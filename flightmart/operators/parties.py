@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.session import checkpoint_root
+
 
 def _fingerprint_cols():
     h1 = F.xxhash64("pid", "mult").cast("decimal(38,0)")
@@ -35,6 +37,10 @@ def party_classes(members: DataFrame) -> DataFrame:
     Returns (book_ref, party_class, size): bookings in one class have
     exactly the same multiset of passenger ids.  ``party_class`` is a
     string key; ``size`` is the number of occurrences.
+
+    The tagged (book_ref, pid, mult, fingerprint) relation is written
+    once with ``checkpoint()`` to the shared checkpoint folder; the
+    verification joins read it instead of recomputing it from the source.
     """
     mult = members.groupBy("book_ref", "pid").agg(F.count(F.lit(1)).alias("mult"))
     h1, h2 = _fingerprint_cols()
@@ -45,32 +51,29 @@ def party_classes(members: DataFrame) -> DataFrame:
         F.sum(h2).alias("fp2"),
     )
     fp = F.concat_ws(":", F.col("size").cast("string"), F.col("fp1").cast("string"), F.col("fp2").cast("string"))
-    per_booking = per_booking.withColumn("fp", fp)
-    reps = per_booking.groupBy("fp").agg(F.min("book_ref").alias("rep"))
-    rep_rows = (
-        mult.join(per_booking.select("book_ref", "fp"), "book_ref")
-        .join(reps.withColumnRenamed("rep", "book_ref"), ["book_ref", "fp"], "left_semi")
-        .select("fp", "pid", "mult", F.lit(True).alias("in_rep"))
-    )
-    rep_ids = per_booking.join(reps.withColumnRenamed("rep", "book_ref"), ["book_ref", "fp"], "left_semi").select(
-        "fp", F.col("distinct_ids").alias("rep_distinct")
-    )
-    matched = (
-        mult.join(per_booking.select("book_ref", "fp"), "book_ref")
-        .join(rep_rows, ["fp", "pid", "mult"], "left")
-        .groupBy("book_ref")
-        .agg(F.count("in_rep").alias("matched"))
+    tagged = mult.join(per_booking.select("book_ref", "size", "distinct_ids", fp.alias("fp")), "book_ref")
+    checkpoint_root(tagged.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
+
+    reps = tagged.groupBy("fp").agg(F.min("book_ref").alias("rep"))
+    rep_rows = tagged.join(reps.withColumnRenamed("rep", "book_ref"), ["fp", "book_ref"], "left_semi").select(
+        "fp", "pid", "mult", F.col("distinct_ids").alias("rep_distinct")
     )
     checked = (
-        per_booking.join(matched, "book_ref")
-        .join(rep_ids, "fp")
-        .withColumn("verified", (F.col("matched") == F.col("distinct_ids")) & (F.col("distinct_ids") == F.col("rep_distinct")))
+        tagged.join(rep_rows, ["fp", "pid", "mult"], "left")
+        .groupBy("book_ref", "fp", "size", "distinct_ids")
+        .agg(F.count("rep_distinct").alias("matched"), F.max("rep_distinct").alias("rep_distinct"))
+        .withColumn(
+            "verified",
+            (F.col("matched") == F.col("distinct_ids")) & (F.col("rep_distinct") == F.col("distinct_ids")),
+        )
     )
     good = checked.where("verified").select("book_ref", F.col("fp").alias("party_class"), "size")
+    # Exact fallback for fingerprint collisions only (in practice empty).
     bad = checked.where(~F.col("verified")).select("book_ref", "size")
-    # Exact fallback for fingerprint collisions only.
     bad_lists = (
-        members.join(bad.select("book_ref"), "book_ref", "left_semi")
+        tagged.join(bad.select("book_ref"), "book_ref", "left_semi")
+        .select("book_ref", F.explode(F.array_repeat("pid", F.col("mult").cast("int"))).alias("pid"))
         .groupBy("book_ref")
         .agg(F.array_sort(F.collect_list("pid")).alias("ids"))
         .join(bad, "book_ref")

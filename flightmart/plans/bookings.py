@@ -39,9 +39,11 @@ def bookings_above_row_ratio(spark: SparkSession, source: "TableSource | str") -
     usually the number of bookings with more than one ticket row.
     """
     tickets = _tickets(spark, source)
-    total = tickets.agg(F.count(F.lit(1))).scalar()
-    distinct_rows = tickets.distinct().agg(F.count(F.lit(1))).scalar()
-    threshold = F.when(distinct_rows > 0, ((total - F.pmod(total, distinct_rows)) / distinct_rows).cast("long"))
+    # One pass over whole rows gives both the row count (sum of copies)
+    # and the distinct row count (number of groups).
+    copies = tickets.groupBy(*tickets.columns).agg(F.count(F.lit(1)).alias("copies"))
+    n, d = F.sum("copies"), F.count(F.lit(1))
+    threshold = copies.agg(F.when(d > 0, ((n - F.pmod(n, d)) / d).cast("long"))).scalar()
     sizes = booking_sizes(tickets)
     return sizes.agg(F.count_if(F.col("rows") > threshold).alias("bookings"))
 
@@ -49,11 +51,9 @@ def bookings_above_row_ratio(spark: SparkSession, source: "TableSource | str") -
 def bookings_above_mean(spark: SparkSession, source: "TableSource | str") -> DataFrame:
     """Bookings whose row count exceeds the exact mean rows per booking."""
     sizes = booking_sizes(_tickets(spark, source))
-    totals = sizes.agg(F.sum("rows").alias("total"), F.count(F.lit(1)).alias("bookings"))
-    total = totals.select("total").scalar()
-    n_bookings = totals.select("bookings").scalar()
+    totals = sizes.agg(F.struct(F.sum("rows").alias("total"), F.count(F.lit(1)).alias("bookings"))).scalar()
     # rows > total / n  <=>  rows * n > total, in exact integer arithmetic
-    return sizes.agg(F.count_if(F.col("rows") * n_bookings > total).alias("bookings"))
+    return sizes.agg(F.count_if(F.col("rows") * totals["bookings"] > totals["total"]).alias("bookings"))
 
 
 def _largest_party_classes(tickets: DataFrame) -> DataFrame:

@@ -120,6 +120,33 @@ def overbooked_flights(spark: SparkSession, source: "TableSource | str") -> Data
     )
 
 
+def booking_fare_classes(spark: SparkSession, source: "TableSource | str") -> DataFrame:
+    """Per booking and fare class: distinct legs, revenue, and their shares of the booking's legs and revenue.
+
+    Booking totals come from an aggregate joined back on book_ref (not a
+    window), so a very large booking is summed in parallel.
+    """
+    legs = distinct_legs(read_table(spark, source, "ticket_flights"))
+    bookings = read_table(spark, source, "tickets").select("ticket_no", "book_ref").distinct()
+    per_ticket = legs.groupBy("ticket_no", "fare_conditions").agg(
+        F.count(F.lit(1)).alias("legs"), F.sum("amount").alias("revenue")
+    )
+    per_class = (
+        per_ticket.join(bookings, "ticket_no")
+        .groupBy("book_ref", "fare_conditions")
+        .agg(F.sum("legs").cast("long").alias("legs"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
+    )
+    totals = per_class.groupBy("book_ref").agg(F.sum("legs").alias("all_legs"), F.sum("revenue").alias("all_revenue"))
+    return per_class.join(totals, "book_ref").select(
+        "book_ref",
+        "fare_conditions",
+        "legs",
+        "revenue",
+        (F.col("legs") / F.col("all_legs")).alias("leg_share"),
+        F.when(F.col("all_revenue") != 0, (F.col("revenue") / F.col("all_revenue")).cast("double")).alias("revenue_share"),
+    )
+
+
 # Reference SQL (DuckDB dialect) for the reports above.
 _DISTINCT = """
 legs AS (SELECT DISTINCT ON (ticket_no, flight_id) * FROM ticket_flights),
@@ -176,3 +203,15 @@ b AS (SELECT l.flight_id, f.aircraft_code, l.fare_conditions, count(*) AS booked
 SELECT b.flight_id, b.fare_conditions, b.booked::BIGINT AS booked, coalesce(s.seats, 0)::BIGINT AS seats
 FROM b LEFT JOIN s USING (aircraft_code, fare_conditions) WHERE b.booked > coalesce(s.seats, 0)
 """
+
+BOOKING_FARE_CLASSES_SQL = """
+WITH legs AS (SELECT DISTINCT ON (ticket_no, flight_id) * FROM ticket_flights),
+b AS (SELECT DISTINCT ticket_no, book_ref FROM tickets),
+c AS (SELECT b.book_ref, l.fare_conditions, count(*)::BIGINT AS legs, CAST(sum(l.amount) AS DECIMAL(20,2)) AS revenue
+      FROM legs l JOIN b USING (ticket_no) GROUP BY 1, 2)
+SELECT book_ref, fare_conditions, legs, revenue,
+       legs / sum(legs) OVER (PARTITION BY book_ref) AS leg_share,
+       CASE WHEN sum(revenue) OVER (PARTITION BY book_ref) <> 0
+            THEN CAST(revenue / sum(revenue) OVER (PARTITION BY book_ref) AS DOUBLE) END AS revenue_share
+FROM c
+"""
