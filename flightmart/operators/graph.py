@@ -83,40 +83,48 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = updated.select("node", "label")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_rounds: int = 1000, check_every: int = 5) -> DataFrame:
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_rounds: int = 10_000, check_every: int = 10
+) -> DataFrame:
     """(node, rank): stationary random-walk score with uniform teleport and dangling mass spread evenly.
 
-    Power iteration of r <- (1-d)/N + d * (sum of in-neighbour shares + dangling mass / N).
-    Convergence (largest change below ``tolerance``) is checked every
-    ``check_every`` rounds, which is also where lineage is cut.
+    With teleport and dangling mass both spread uniformly, the solution of
+    r = (1-d)/N + d * (sum of in-neighbour shares + dangling mass / N)
+    is proportional to z = (I - d M)^-1 1, where M holds only the real
+    edges (column u scaled by 1/outdeg(u)).  z is found by the iteration
+    z <- 1 + d M z, which needs one join and one aggregation per round and
+    no global sum, and the ranks are z divided by its total.  Convergence
+    (largest relative change below ``tolerance``) is checked every
+    ``check_every`` rounds, where lineage is also cut.
     """
     edges = _cut(edges.select("src", "dst").distinct())
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_deg"))
-    nodes = _cut(nodes.join(out_deg.withColumnRenamed("src", "node"), "node", "left").fillna(0, ["out_deg"]))
-    n = nodes.agg(F.count(F.lit(1))).scalar()
-    ranks = _cut(nodes.select("node", "out_deg", (F.lit(1.0) / n).alias("rank")))
-    base = (F.lit(1.0) - F.lit(damping)) / n
+    weighted = _cut(edges.join(out_deg, "src").select("src", "dst", (F.lit(damping) / F.col("out_deg")).alias("w")))
+    nodes = _cut(nodes)
+    z = nodes.select("node", F.lit(1.0).alias("z"))
     rounds = 0
     while rounds < max_rounds:
-        previous = ranks
+        previous = z
         for _ in range(check_every):
-            shares = (
-                edges.join(ranks.select(F.col("node").alias("src"), (F.col("rank") / F.col("out_deg")).alias("share")), "src")
+            incoming = (
+                weighted.join(z.select(F.col("node").alias("src"), "z"), "src")
                 .groupBy("dst")
-                .agg(F.sum("share").alias("incoming"))
+                .agg(F.sum(F.col("w") * F.col("z")).alias("incoming"))
             )
-            dangling = ranks.where(F.col("out_deg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-            ranks = ranks.join(shares.withColumnRenamed("dst", "node"), "node", "left").select(
-                "node", "out_deg", (base + F.lit(damping) * (F.coalesce("incoming", F.lit(0.0)) + dangling / n)).alias("rank")
+            # The node list comes from the fixed frame, so each round refers to
+            # the previous z once and the plan grows linearly between cuts.
+            z = nodes.join(incoming.withColumnRenamed("dst", "node"), "node", "left").select(
+                "node", (F.lit(1.0) + F.coalesce("incoming", F.lit(0.0))).alias("z")
             )
             rounds += 1
-        ranks = _cut(ranks)
+        z = _cut(z)
         change = (
-            ranks.join(previous.select("node", F.col("rank").alias("before")), "node")
-            .agg(F.max(F.abs(F.col("rank") - F.col("before"))))
+            z.join(previous.select("node", F.col("z").alias("before")), "node")
+            .agg(F.max(F.abs(F.col("z") - F.col("before")) / F.col("z")))
             .first()[0]
         )
-        if change is not None and change < tolerance:
+        if change is None or change < tolerance:
             break
-    return ranks.select("node", "rank")
+    total = z.agg(F.sum("z")).scalar()
+    return z.select("node", (F.col("z") / total).alias("rank"))
