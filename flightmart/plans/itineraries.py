@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from flightmart.functions.utc import whole_minutes_between
-from flightmart.operators.relations import distinct_flights, distinct_legs
+from flightmart.operators.relations import distinct_flights, distinct_legs, distinct_tickets
 from flightmart.sources.tables import TableSource, read_table
 
 
@@ -65,6 +65,35 @@ def connection_times(spark: SparkSession, source: "TableSource | str") -> DataFr
     )
 
 
+def passenger_trips(spark: SparkSession, source: "TableSource | str", gap_hours: int = 48) -> DataFrame:
+    """A passenger's legs grouped into trips: a new trip starts when more than ``gap_hours`` pass
+    between the scheduled arrival of one leg and the scheduled departure of the next.
+
+    Legs are distinct (ticket_no, flight_id) pairs on existing flights, of
+    tickets with a passenger id, ordered by scheduled departure, then
+    flight id and ticket number.  One row per (passenger_id, trip_no)
+    with the trip's legs, origin, final destination and times.
+    """
+    legs = _ordered_legs(spark, source)
+    holders = distinct_tickets(read_table(spark, source, "tickets")).where(F.col("passenger_id").isNotNull()).select(
+        "ticket_no", "passenger_id"
+    )
+    rows = legs.join(holders, "ticket_no")
+    w = Window.partitionBy("passenger_id").orderBy("scheduled_departure", "flight_id", "ticket_no")
+    gap_us = F.unix_micros("scheduled_departure") - F.unix_micros(F.lag("scheduled_arrival").over(w))
+    starts = rows.withColumn("new_trip", F.coalesce((gap_us > gap_hours * 3_600_000_000).cast("int"), F.lit(1)))
+    numbered = starts.withColumn(
+        "trip_no", F.sum("new_trip").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
+    ).withColumn("trip_key", F.struct("scheduled_departure", "flight_id", "ticket_no"))
+    return numbered.groupBy("passenger_id", "trip_no").agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.min_by("departure_city", "trip_key").alias("origin"),
+        F.max_by("arrival_city", "trip_key").alias("destination"),
+        F.min("scheduled_departure").alias("first_departure"),
+        F.max_by("scheduled_arrival", "trip_key").alias("last_arrival"),
+    )
+
+
 # Reference SQL (DuckDB dialect) for the reports above.
 _ORDERED = """
 legs AS (SELECT DISTINCT ticket_no, flight_id FROM ticket_flights),
@@ -89,3 +118,22 @@ SELECT a.ticket_no, a.rn::INT AS leg_no, a.flight_id AS from_flight_id, b.flight
        coalesce(a.arrival_city = b.departure_city, false) AS same_city
 FROM o a JOIN o b ON a.ticket_no = b.ticket_no AND b.rn = a.rn + 1
 """
+
+PASSENGER_TRIPS_SQL = """
+WITH legs AS (SELECT DISTINCT ticket_no, flight_id FROM ticket_flights),
+f AS (SELECT DISTINCT ON (flight_id) * FROM flights_v),
+t AS (SELECT DISTINCT ON (ticket_no) * FROM tickets),
+r AS (SELECT t.passenger_id, l.ticket_no, f.flight_id, f.departure_city, f.arrival_city, f.scheduled_departure, f.scheduled_arrival
+      FROM legs l JOIN f USING (flight_id) JOIN t USING (ticket_no) WHERE t.passenger_id IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(scheduled_arrival) OVER w IS NULL
+                       OR epoch_us(scheduled_departure) - epoch_us(lag(scheduled_arrival) OVER w) > 48 * 3600000000 THEN 1 ELSE 0 END AS new_trip
+      FROM r WINDOW w AS (PARTITION BY passenger_id ORDER BY scheduled_departure, flight_id, ticket_no)),
+n AS (SELECT *, CAST(sum(new_trip) OVER (PARTITION BY passenger_id ORDER BY scheduled_departure, flight_id, ticket_no
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INT) AS trip_no FROM g)
+SELECT passenger_id, trip_no, count(*)::BIGINT AS legs,
+       arg_min(departure_city, (scheduled_departure, flight_id, ticket_no)) AS origin,
+       arg_max(arrival_city, (scheduled_departure, flight_id, ticket_no)) AS destination,
+       min(scheduled_departure) AS first_departure,
+       arg_max(scheduled_arrival, (scheduled_departure, flight_id, ticket_no)) AS last_arrival
+FROM n GROUP BY 1, 2
+"""

@@ -147,6 +147,32 @@ def booking_fare_classes(spark: SparkSession, source: "TableSource | str") -> Da
     )
 
 
+def route_load_by_month(spark: SparkSession, source: "TableSource | str") -> DataFrame:
+    """Seats offered and seats sold per city pair and UTC month of scheduled departure, flights not cancelled.
+
+    seats_offered sums each flight's seat count (distinct seats of its
+    aircraft type); seats_sold counts distinct legs on those flights.
+    """
+    flights = distinct_flights(read_table(spark, source, "flights_v")).where(not_cancelled()).select(
+        "flight_id", "departure_city", "arrival_city", "aircraft_code", utc_month_start("scheduled_departure").alias("month")
+    )
+    seats = F.broadcast(
+        read_table(spark, source, "seats").groupBy("aircraft_code").agg(F.count_distinct("seat_no").alias("seats"))
+    )
+    sold = distinct_legs(read_table(spark, source, "ticket_flights")).groupBy("flight_id").agg(
+        F.count(F.lit(1)).alias("sold")
+    )
+    per_flight = flights.join(seats, "aircraft_code", "left").join(sold, "flight_id", "left")
+    agg = per_flight.groupBy("departure_city", "arrival_city", "month").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.coalesce(F.sum("seats"), F.lit(0)).cast("long").alias("seats_offered"),
+        F.coalesce(F.sum("sold"), F.lit(0)).cast("long").alias("seats_sold"),
+    )
+    return agg.withColumn(
+        "load_factor", F.when(F.col("seats_offered") > 0, F.col("seats_sold") / F.col("seats_offered"))
+    )
+
+
 # Reference SQL (DuckDB dialect) for the reports above.
 _DISTINCT = """
 legs AS (SELECT DISTINCT ON (ticket_no, flight_id) * FROM ticket_flights),
@@ -215,3 +241,16 @@ SELECT book_ref, fare_conditions, legs, revenue,
             THEN CAST(revenue / sum(revenue) OVER (PARTITION BY book_ref) AS DOUBLE) END AS revenue_share
 FROM c
 """
+
+ROUTE_LOAD_BY_MONTH_SQL = """
+WITH f AS (SELECT DISTINCT ON (flight_id) * FROM flights_v WHERE status <> 'Cancelled'),
+s AS (SELECT aircraft_code, count(DISTINCT seat_no) AS seats FROM seats GROUP BY 1),
+l AS (SELECT flight_id, count(*) AS sold FROM (SELECT DISTINCT ticket_no, flight_id FROM ticket_flights) GROUP BY 1),
+p AS (SELECT f.departure_city, f.arrival_city, CAST(date_trunc('month', timezone('UTC', f.scheduled_departure)) AS DATE) AS month,
+             s.seats, l.sold
+      FROM f LEFT JOIN s USING (aircraft_code) LEFT JOIN l USING (flight_id))
+SELECT departure_city, arrival_city, month, count(*)::BIGINT AS flights, coalesce(sum(seats), 0)::BIGINT AS seats_offered,
+       coalesce(sum(sold), 0)::BIGINT AS seats_sold,
+       CASE WHEN coalesce(sum(seats), 0) > 0 THEN coalesce(sum(sold), 0)::DOUBLE / sum(seats) END AS load_factor
+FROM p GROUP BY 1, 2, 3
+"""
