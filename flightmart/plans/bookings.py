@@ -100,8 +100,10 @@ def booking_summary(spark: SparkSession, source: "TableSource | str") -> DataFra
         .groupBy("book_ref")
         .agg(F.sum("legs").alias("legs"), F.sum("amount").cast("decimal(20,2)").alias("total_amount"))
     )
-    people = tickets.groupBy("book_ref").agg(
-        F.count_distinct("ticket_no").alias("tickets"), F.count_distinct("passenger_id").alias("passengers")
+    # Rows equal in ticket_no are copies: one row per ticket leaves a single
+    # distinct aggregate (passengers), which Spark plans without expanding rows.
+    people = distinct_tickets(tickets).groupBy("book_ref").agg(
+        F.count(F.lit(1)).alias("tickets"), F.count_distinct("passenger_id").alias("passengers")
     )
     return people.join(leg_totals, "book_ref", "left").select(
         "book_ref",
@@ -170,12 +172,15 @@ def canonical_name(c: "F.Column | str"):
 def passenger_name_conflicts(spark: SparkSession, source: "TableSource | str") -> DataFrame:
     """Passenger ids seen with more than one raw name, and how many canonical names those collapse to."""
     tickets = _tickets(spark, source).where(F.col("passenger_id").isNotNull())
+    # First collapse to one row per (passenger, raw name) with its row count,
+    # so the outer aggregate has a single distinct count.
+    names = tickets.groupBy("passenger_id", "passenger_name").agg(F.count(F.lit(1)).alias("rows"))
     return (
-        tickets.groupBy("passenger_id")
+        names.groupBy("passenger_id")
         .agg(
-            F.count_distinct("passenger_name").alias("raw_names"),
+            F.count("passenger_name").alias("raw_names"),
             F.count_distinct(canonical_name("passenger_name")).alias("canonical_names"),
-            F.count(F.lit(1)).alias("tickets"),
+            F.sum("rows").cast("long").alias("tickets"),
         )
         .where(F.col("raw_names") > 1)
     )
