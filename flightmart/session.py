@@ -43,16 +43,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  On a cluster this names shared storage; the jobs never
-    fall back to a machine-local folder and fail instead.
+    directory).  When the session names none, a folder under the
+    session's warehouse directory (the cluster's shared table storage) is
+    used and set as the checkpoint directory; the jobs never pick a
+    machine-local temporary folder themselves.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running stateful jobs"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_flightmart_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
