@@ -29,21 +29,24 @@ def _fingerprint_cols():
     return h1, h2
 
 
-def party_classes(members: DataFrame) -> DataFrame:
+def party_classes(members: DataFrame, fingerprint=None) -> DataFrame:
     """Assign each booking a party class.
 
     ``members``: rows (book_ref, pid) with pid not null, one row per
     passenger occurrence (repeats kept, as they count toward the party).
     Returns (book_ref, party_class, size): bookings in one class have
     exactly the same multiset of passenger ids.  ``party_class`` is a
-    string key; ``size`` is the number of occurrences.
+    string key; ``size`` is the number of occurrences.  ``fingerprint``
+    returns the two per-(pid, mult) hash columns (default: xxhash64 and
+    Murmur3 based); any function gives the same classes, only the amount
+    of verification work changes.
 
     The tagged (book_ref, pid, mult, fingerprint) relation is written
     once with ``checkpoint()`` to the shared checkpoint folder; the
     verification joins read it instead of recomputing it from the source.
     """
     mult = members.groupBy("book_ref", "pid").agg(F.count(F.lit(1)).alias("mult"))
-    h1, h2 = _fingerprint_cols()
+    h1, h2 = (fingerprint or _fingerprint_cols)()
     per_booking = mult.groupBy("book_ref").agg(
         F.sum("mult").alias("size"),
         F.count(F.lit(1)).alias("distinct_ids"),
