@@ -14,7 +14,6 @@ from flightmart.functions.utc import (
     month_range,
     utc_date,
     utc_month_start,
-    whole_seconds_between,
 )
 from flightmart.operators.ranking import at_extreme, first_by, top_k
 from flightmart.operators.relations import arrived, has_left, not_cancelled, distinct_flights
@@ -233,10 +232,6 @@ def schedule_adherence(
     )
 
 
-def late_departure_seconds(flights: DataFrame):
-    return whole_seconds_between("actual_departure", "scheduled_departure")
-
-
 # Reference SQL (DuckDB dialect) for the questions above.
 _DURATION_RE = "'^([0-9]+):([0-5][0-9]):([0-5][0-9])$'"
 
