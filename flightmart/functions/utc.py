@@ -70,6 +70,17 @@ def month_range(ts: "Column | str", year: int, month: int) -> Column:
     return (c >= F.lit(start)) & (c < F.lit(end))
 
 
+def partition_days(df_columns: list[str], first: dt.date, last: dt.date, column: str = "data_act_dep") -> Column:
+    """``column`` between two dates when the relation is partitioned by departure date, else true.
+
+    The date partition holds the UTC date of ``actual_departure``, so this
+    filter repeats a departure-time range in a form that prunes partitions.
+    """
+    if column not in df_columns:
+        return F.lit(True)
+    return F.col(column).between(F.lit(first), F.lit(last))
+
+
 def days_in_month(year: int, month: int) -> int:
     return calendar.monthrange(year, month)[1]
 

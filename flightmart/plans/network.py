@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.functions.utc import day_range
+from flightmart.functions.utc import day_range, partition_days
 from flightmart.operators import graph
 from flightmart.operators.ranking import at_extreme
 from flightmart.operators.relations import has_left
@@ -79,8 +79,9 @@ def destinations_on_day(
 ) -> DataFrame:
     """Distinct destinations of flights that actually left ``origin`` on one UTC day."""
     flights = read_table(spark, source, "flights_v")
+    prune = partition_days(flights.columns, day, day)
     return (
-        flights.where(has_left() & (F.col("departure_city") == origin) & day_range("actual_departure", day))
+        flights.where(prune & has_left() & (F.col("departure_city") == origin) & day_range("actual_departure", day))
         .where(F.col("arrival_city").isNotNull())
         .select(F.col("arrival_city").alias("city"))
         .distinct()

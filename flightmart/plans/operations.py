@@ -12,6 +12,7 @@ from flightmart.functions.utc import (
     days_in_month,
     month_length,
     month_range,
+    partition_days,
     utc_date,
     utc_month_start,
 )
@@ -134,8 +135,14 @@ def daily_departures(
     spark: SparkSession, source: "TableSource | str", origin: str = "Москва", year: int = 2016, month: int = 9
 ) -> DataFrame:
     """Flights that left ``origin`` in one UTC month, divided by the month's length and truncated."""
-    flights = _flights(spark, source).where(
-        has_left() & (F.col("departure_city") == origin) & month_range("actual_departure", year, month)
+    flights = _flights(spark, source)
+    first = dt.date(year, month, 1)
+    last = first + dt.timedelta(days=days_in_month(year, month) - 1)
+    flights = flights.where(
+        partition_days(flights.columns, first, last)
+        & has_left()
+        & (F.col("departure_city") == origin)
+        & month_range("actual_departure", year, month)
     )
     n = F.count(F.lit(1))
     return flights.agg(_floor_div_col(n, days_in_month(year, month)).alias("departures_per_day"))

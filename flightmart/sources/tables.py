@@ -70,7 +70,12 @@ class TableSource:
         physical = self.physical_name(name)
         if self.catalog_prefix is not None:
             df = spark.table(f"{self.catalog_prefix}{physical}")
-            return df.select(*[c.name for c in schema_of(name).fields]) if name in SCHEMAS else df
+            if name not in SCHEMAS:
+                return df
+            # Declared columns first, then any extra ones (such as the
+            # partition column of a warehouse table).
+            declared = [c.name for c in schema_of(name).fields]
+            return df.select(*declared, *[c for c in df.columns if c not in declared])
         if self.root is None:
             raise ValueError("TableSource needs a root folder or a catalog prefix")
         reader = spark.read

@@ -74,3 +74,18 @@ def test_slices_cover_every_value_once(spark):
         if hits is None:
             continue
         assert {r.hits for r in hits.collect()} == {1}
+
+
+def test_questions_prune_the_partitioned_flights_table(spark, data_dir):
+    from flightmart.plans import network, operations
+    from flightmart.sources.tables import TableSource
+
+    root = f"{data_dir}/sf0.001"
+    table = _name("wh_flights")
+    date_partitioned_load(read_table(spark, root, "flights_v"), table)
+    bound = TableSource(catalog_prefix="", names=(("flights_v", table),))
+    for query in (network.destinations_on_day, operations.daily_departures):
+        df = query(spark, bound)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(data_act_dep" in plan
+        assert sorted(df.collect()) == sorted(query(spark, root).collect())
