@@ -36,8 +36,8 @@ def flights_partitioned_load(
 def warehouse_load(
     spark: SparkSession,
     source: "TableSource | str",
-    seats_table: str = "flightmart_seats",
-    flights_table: str = "flightmart_flights",
+    seats_table: str = "flightmart_wh_seats",
+    flights_table: str = "flightmart_wh_flights",
 ) -> DataFrame:
     """The whole load job: seats snapshot and date-partitioned flights; returns the flights table."""
     seats_snapshot_load(spark, source, seats_table)
