@@ -11,6 +11,7 @@ from flightmart.functions.utc import day_range, partition_days
 from flightmart.operators import graph
 from flightmart.operators.ranking import at_extreme
 from flightmart.operators.relations import has_left
+from flightmart.operators.joins import dimension
 from flightmart.sources.tables import TableSource, read_table
 
 
@@ -91,7 +92,7 @@ def destinations_on_day(
 def route_distances(spark: SparkSession, source: "TableSource | str", radius_km: float = 6371.0) -> DataFrame:
     """Great-circle distance of every airport pair served in routes."""
     routes = read_table(spark, source, "routes").select("departure_airport", "arrival_airport").distinct()
-    airports = F.broadcast(read_table(spark, source, "airports").select("airport_code", "latitude", "longitude"))
+    airports = dimension(read_table(spark, source, "airports").select("airport_code", "latitude", "longitude"))
     a = airports.select(F.col("airport_code").alias("departure_airport"), F.col("latitude").alias("lat1"), F.col("longitude").alias("lon1"))
     b = airports.select(F.col("airport_code").alias("arrival_airport"), F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"))
     j = routes.join(a, "departure_airport").join(b, "arrival_airport")

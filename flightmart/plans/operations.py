@@ -18,6 +18,7 @@ from flightmart.functions.utc import (
 )
 from flightmart.operators.ranking import at_extreme, first_by, top_k
 from flightmart.operators.relations import arrived, has_left, not_cancelled, distinct_flights
+from flightmart.operators.joins import dimension
 from flightmart.sources.tables import TableSource, read_table
 
 
@@ -26,8 +27,8 @@ def _flights(spark: SparkSession, source) -> DataFrame:
 
 
 def _aircrafts(spark: SparkSession, source) -> DataFrame:
-    # aircraft types are a fixed-size dimension: safe to broadcast
-    return F.broadcast(read_table(spark, source, "aircrafts").select("aircraft_code", "model"))
+    # aircraft types are a small dimension: broadcast after a size check
+    return dimension(read_table(spark, source, "aircrafts").select("aircraft_code", "model"))
 
 
 def model_flight_counts_frame(spark: SparkSession, source) -> DataFrame:

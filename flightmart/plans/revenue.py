@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.utc import utc_month_start
 from flightmart.operators.relations import distinct_flights, distinct_legs, not_cancelled
+from flightmart.operators.joins import dimension
 from flightmart.sources.tables import TableSource, read_table
 
 
@@ -87,7 +88,7 @@ def seat_capacity(spark: SparkSession, source: "TableSource | str") -> DataFrame
 def flight_load_factor(spark: SparkSession, source: "TableSource | str") -> DataFrame:
     """Seats sold against seats available for every flight."""
     flights = distinct_flights(read_table(spark, source, "flights_v")).select("flight_id", "status", "aircraft_code")
-    seats = F.broadcast(
+    seats = dimension(
         read_table(spark, source, "seats").groupBy("aircraft_code").agg(F.count_distinct("seat_no").alias("seats"))
     )
     booked = distinct_legs(read_table(spark, source, "ticket_flights")).groupBy("flight_id").agg(
@@ -111,7 +112,7 @@ def overbooked_flights(spark: SparkSession, source: "TableSource | str") -> Data
     booked = distinct_legs(read_table(spark, source, "ticket_flights")).groupBy("flight_id", "fare_conditions").agg(
         F.count(F.lit(1)).alias("booked")
     )
-    seats = F.broadcast(_seat_counts(spark, source))
+    seats = dimension(_seat_counts(spark, source))
     return (
         booked.join(flights, "flight_id")
         .join(seats, ["aircraft_code", "fare_conditions"], "left")
@@ -156,7 +157,7 @@ def route_load_by_month(spark: SparkSession, source: "TableSource | str") -> Dat
     flights = distinct_flights(read_table(spark, source, "flights_v")).where(not_cancelled()).select(
         "flight_id", "departure_city", "arrival_city", "aircraft_code", utc_month_start("scheduled_departure").alias("month")
     )
-    seats = F.broadcast(
+    seats = dimension(
         read_table(spark, source, "seats").groupBy("aircraft_code").agg(F.count_distinct("seat_no").alias("seats"))
     )
     sold = distinct_legs(read_table(spark, source, "ticket_flights")).groupBy("flight_id").agg(

@@ -42,3 +42,20 @@ def test_day_range_reaches_the_scan(spark, data_dir):
 def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(operations.top_revenue_flights(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<flight_id:bigint,amount:decimal(10,2)>" in plan
+
+
+def test_dimension_broadcast_only_below_the_bound(spark, data_dir):
+    from flightmart.operators.joins import dimension
+    from flightmart.sources.tables import read_table
+
+    root = f"{data_dir}/sf0.001"
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        legs = read_table(spark, root, "ticket_flights")
+        flights = read_table(spark, root, "flights_v").select("flight_id", "aircraft_code")
+        small = legs.join(dimension(flights), "flight_id")
+        large = legs.join(dimension(flights, max_bytes=0), "flight_id")
+        assert "BroadcastHashJoin" in _plan(small)
+        assert "BroadcastHashJoin" not in _plan(large)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
