@@ -6,37 +6,69 @@ batch that was written but not committed, the replay overwrites the same
 partition, so no row is applied twice.  Readers fold the partitions with
 an associative merge (max or min by an event key), which makes the
 result independent of how the stream was cut into batches.
+
+To keep reads short on a long-running stream, every ``snapshot_every``
+batches the log writes the folded state up to that batch as the batch's
+partition and records its id in a small marker log.  Readers start at
+the latest snapshot and prune older partitions by a literal filter on
+``batch_id``; nothing is deleted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 class BatchLog:
-    def __init__(self, path: str, schema: StructType | None = None):
+    def __init__(self, path: str, snapshot_every: int | None = None):
         self.path = path.rstrip("/")
-        self.schema = schema
+        self.snapshot_every = snapshot_every
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    @property
+    def _markers(self) -> str:
+        return self.path + "_snapshots"
+
+    def _write(self, rows: DataFrame, batch_id: int, path: str) -> None:
         (
             rows.withColumn("batch_id", F.lit(int(batch_id)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
-            .parquet(self.path)
+            .parquet(path)
         )
 
-    def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
-        """All logged rows (optionally only of batches before ``before_batch``)."""
+    def write(self, rows: DataFrame, batch_id: int, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Log one batch; with ``fold`` and a snapshot interval, every n-th batch logs the folded state."""
+        spark = rows.sparkSession
+        if fold is not None and self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            earlier = self.read(spark, before_batch=batch_id)
+            state = fold(rows.unionByName(earlier.drop("batch_id"))) if earlier is not None else fold(rows)
+            self._write(state, batch_id, self.path)
+            self._write(spark.range(1).select(F.lit(True).alias("snapshot")), batch_id, self._markers)
+        else:
+            self._write(rows, batch_id, self.path)
+
+    def _latest_snapshot(self, spark: SparkSession, before_batch: int | None) -> int | None:
+        try:
+            markers = spark.read.parquet(self._markers)
+        except Exception:
+            return None
+        if before_batch is not None:
+            markers = markers.where(F.col("batch_id") < before_batch)
+        return markers.agg(F.max("batch_id")).first()[0]
+
+    def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame | None:
+        """Logged rows from the latest snapshot on (optionally only batches before ``before_batch``); None when empty."""
         try:
             df = spark.read.parquet(self.path)
         except Exception:
-            if self.schema is None:
-                raise
-            df = spark.createDataFrame([], self.schema.add("batch_id", "int"))
+            return None
+        start = self._latest_snapshot(spark, before_batch)
+        if start is not None:
+            df = df.where(F.col("batch_id") >= start)
         if before_batch is not None:
             df = df.where(F.col("batch_id") < before_batch)
         return df

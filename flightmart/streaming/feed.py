@@ -8,11 +8,12 @@ and stops (``availableNow``), and a long-running deployment passes a
 processing-time trigger instead.
 
 * ``flight_updates_stream_merge`` keeps the flights table current: each
-  micro-batch is reduced to one state row per flight (last message and
-  last actual times by event time), logged per batch, and folded with the
-  same associative max-by merge as the batch job.  Repeated update ids
-  are dropped within a watermark on receipt time; repeats beyond it are
-  harmless because the merge is idempotent.
+  micro-batch drops repeated update ids, is reduced to one state row per
+  flight (last message and last actual times by event time), logged per
+  batch, and folded with the same associative max-by merge as the batch
+  job.  A repeat that lands in a later batch is harmless because the
+  merge is idempotent, so no cross-batch state or watermark is needed and
+  no message is ever dropped for arriving late or out of file order.
 * ``hourly_departures_stream`` counts departed flights per origin city
   and UTC hour, late messages included (no watermark: the state is one
   entry per departed flight-hour).
@@ -66,10 +67,6 @@ def _run(query, trigger: dict | None):
     return handle
 
 
-def _without_repeats(feed: DataFrame, horizon: str) -> DataFrame:
-    return feed.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["update_id"])
-
-
 def flight_updates_stream_merge(
     spark: SparkSession,
     source: "TableSource | str",
@@ -77,16 +74,16 @@ def flight_updates_stream_merge(
     state_dir: str | None = None,
     file_pattern: str = FEED_FILES,
     max_files_per_trigger: int | None = None,
-    repeat_horizon: str = "1 hour",
     trigger: dict | None = None,
+    snapshot_every: int = 50,
 ) -> DataFrame:
     """Stream the status feed into the flights table; returns the table once the available feed is applied."""
     state_dir = state_dir or run_folder(spark, "flight_updates_stream_merge")
-    log = BatchLog(f"{state_dir}/states")
-    feed = _without_repeats(status_feed(spark, _feed_folder(source), file_pattern, max_files_per_trigger), repeat_horizon)
+    log = BatchLog(f"{state_dir}/states", snapshot_every=snapshot_every)
+    feed = status_feed(spark, _feed_folder(source), file_pattern, max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        log.write(latest_state(batch), batch_id)
+        log.write(latest_state(batch.dropDuplicates(["update_id"])), batch_id, fold=fold_states)
 
     _run(feed.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{state_dir}/checkpoint"), trigger)
     return replace_table(current_flight_status(spark, source, state_dir), table)
@@ -95,17 +92,16 @@ def flight_updates_stream_merge(
 def current_flight_status(spark: SparkSession, source: "TableSource | str", state_dir: str) -> DataFrame:
     """The flights table as of the batches logged so far under ``state_dir``."""
     flights = read_table(spark, source, "flights_v")
-    try:
-        states = fold_states(BatchLog(f"{state_dir}/states").read(spark).drop("batch_id"))
-    except Exception:
+    logged = BatchLog(f"{state_dir}/states").read(spark)
+    if logged is None:
         return apply_states(flights, latest_state(spark.createDataFrame([], schema_of("flight_updates"))))
-    return apply_states(flights, states)
+    return apply_states(flights, fold_states(logged.drop("batch_id")))
 
 
-def _departed(feed: DataFrame, flights: DataFrame, horizon: str) -> DataFrame:
+def _departed(feed: DataFrame, flights: DataFrame) -> DataFrame:
     origin = distinct_flights(flights).select("flight_id", "departure_city")
     departed = feed.where((F.col("status") == "Departed") & F.col("actual_departure").isNotNull())
-    return _without_repeats(departed, horizon).join(origin, "flight_id")
+    return departed.join(origin, "flight_id")
 
 
 def hourly_departures_stream(
@@ -115,16 +111,16 @@ def hourly_departures_stream(
     state_dir: str | None = None,
     file_pattern: str = FEED_FILES,
     max_files_per_trigger: int | None = None,
-    repeat_horizon: str = "1 hour",
     trigger: dict | None = None,
+    snapshot_every: int = 50,
 ) -> DataFrame:
     """Departed flights per origin city and UTC hour, updated by late messages however late."""
     state_dir = state_dir or run_folder(spark, "hourly_departures_stream")
-    log = BatchLog(f"{state_dir}/counts")
+    log = BatchLog(f"{state_dir}/counts", snapshot_every=snapshot_every)
     flights = read_table(spark, source, "flights_v")
     feed = status_feed(spark, _feed_folder(source), file_pattern, max_files_per_trigger)
     hours = (
-        _departed(feed, flights, repeat_horizon)
+        _departed(feed, flights)
         .select("departure_city", utc_hour_start("actual_departure").alias("hour_start"), "flight_id")
         .dropDuplicates(["departure_city", "hour_start", "flight_id"])
         .groupBy("departure_city", "hour_start")
@@ -132,13 +128,19 @@ def hourly_departures_stream(
     )
     query = (
         hours.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: log.write(batch, batch_id))
+        .foreachBatch(lambda batch, batch_id: log.write(batch, batch_id, fold=_latest_counts))
         .option("checkpointLocation", f"{state_dir}/checkpoint")
     )
     _run(query, trigger)
+    logged = log.read(spark)
+    if logged is None:
+        return replace_table(spark.createDataFrame([], "departure_city string, hour_start timestamp, departures bigint"), table)
+    return replace_table(_latest_counts(logged.drop("batch_id")), table)
+
+
+def _latest_counts(counts: DataFrame) -> DataFrame:
     # Counts only grow, so the latest value of a key is its largest.
-    final = log.read(spark).groupBy("departure_city", "hour_start").agg(F.max("departures").alias("departures"))
-    return replace_table(final, table)
+    return counts.groupBy("departure_city", "hour_start").agg(F.max("departures").alias("departures"))
 
 
 def watermarked_departure_counts(
@@ -177,11 +179,10 @@ def watermarked_departure_counts(
         .option("checkpointLocation", f"{state_dir}/checkpoint")
     )
     _run(query, trigger)
-    try:
-        closed = log.read(spark).drop("batch_id")
-    except Exception:
-        closed = spark.createDataFrame([], "departure_city string, hour_start timestamp, departures bigint")
-    return replace_table(closed, table)
+    logged = log.read(spark)
+    if logged is None:
+        return replace_table(spark.createDataFrame([], "departure_city string, hour_start timestamp, departures bigint"), table)
+    return replace_table(logged.drop("batch_id"), table)
 
 
 def delayed_departure_alerts(
@@ -192,8 +193,8 @@ def delayed_departure_alerts(
     late_after_minutes: int = 60,
     file_pattern: str = FEED_FILES,
     max_files_per_trigger: int | None = None,
-    repeat_horizon: str = "1 hour",
     trigger: dict | None = None,
+    snapshot_every: int = 50,
 ) -> DataFrame:
     """One alert per flight whose first departure message shows it left more than an hour late.
 
@@ -204,42 +205,37 @@ def delayed_departure_alerts(
     the settled result from every flight's earliest departure message.
     """
     state_dir = state_dir or run_folder(spark, "delayed_departure_alerts")
-    firsts = BatchLog(f"{state_dir}/first_departures")
+    firsts = BatchLog(f"{state_dir}/first_departures", snapshot_every=snapshot_every)
     emitted = BatchLog(f"{state_dir}/emitted")
     flights = distinct_flights(read_table(spark, source, "flights_v")).select(
         "flight_id", "flight_no", "departure_city", "scheduled_departure"
     )
     feed = status_feed(spark, _feed_folder(source), file_pattern, max_files_per_trigger)
-    departed = _without_repeats(
-        feed.where((F.col("status") == "Departed") & F.col("actual_departure").isNotNull()), repeat_horizon
-    )
+    departed = feed.where((F.col("status") == "Departed") & F.col("actual_departure").isNotNull())
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         key = F.struct("updated_at", "update_id")
-        first = batch.groupBy("flight_id").agg(
+        first = batch.dropDuplicates(["update_id"]).groupBy("flight_id").agg(
             F.min(key).alias("first_key"), F.min_by("actual_departure", key).alias("actual_departure")
         )
-        firsts.write(first, batch_id)
+        firsts.write(first, batch_id, fold=_earliest)
         delayed = (
             first.join(flights, "flight_id")
             .withColumn("delay_minutes", whole_minutes_between("actual_departure", "scheduled_departure"))
             .where(F.col("delay_minutes") > late_after_minutes)
             .select("flight_id", "flight_no", "departure_city", "delay_minutes")
         )
-        try:
-            done = emitted.read(spark, before_batch=batch_id).select("flight_id")
-            delayed = delayed.join(done, "flight_id", "left_anti")
-        except Exception:
-            pass
+        done = emitted.read(spark, before_batch=batch_id)
+        if done is not None:
+            delayed = delayed.join(done.select("flight_id"), "flight_id", "left_anti")
         emitted.write(delayed, batch_id)
 
     _run(departed.writeStream.foreachBatch(alert).option("checkpointLocation", f"{state_dir}/checkpoint"), trigger)
-    try:
-        logged = firsts.read(spark).groupBy("flight_id").agg(
-            F.min_by("actual_departure", "first_key").alias("actual_departure")
-        )
-    except Exception:
+    logged = firsts.read(spark)
+    if logged is None:
         logged = spark.createDataFrame([], "flight_id bigint, actual_departure timestamp")
+    else:
+        logged = _earliest(logged.drop("batch_id")).select("flight_id", "actual_departure")
     settled = (
         logged.join(flights, "flight_id")
         .withColumn("delay_minutes", whole_minutes_between("actual_departure", "scheduled_departure"))
@@ -249,6 +245,13 @@ def delayed_departure_alerts(
     return replace_table(settled, table)
 
 
+def _earliest(firsts: DataFrame) -> DataFrame:
+    """Fold logged first-departure rows: the earliest message per flight by event key."""
+    return firsts.groupBy("flight_id").agg(
+        F.min("first_key").alias("first_key"), F.min_by("actual_departure", "first_key").alias("actual_departure")
+    )
+
+
 # Reference SQL (DuckDB dialect) for the settled results of the streams above.
 HOURLY_DEPARTURES_SQL = """
 WITH u AS (SELECT DISTINCT ON (update_id) * FROM flight_updates WHERE status = 'Departed' AND actual_departure IS NOT NULL),

@@ -31,10 +31,12 @@ def _staged_feed(data_dir: str, parts: int) -> tuple[str, list[str]]:
 
 
 def _release(chunks, upto):
-    for path in chunks[:upto]:
+    """Publish the first ``upto`` files with increasing modification times, in receipt order."""
+    for i, path in enumerate(chunks[:upto]):
         target = path.replace("/.part-", "/updates-")
         if not os.path.exists(target):
             shutil.copy(path, target)
+            os.utime(target, (1_500_000_000 + i, 1_500_000_000 + i))
 
 
 def test_stream_merge_survives_restart(spark, data_dir):
@@ -108,3 +110,30 @@ def test_watermarked_counts_close_hours_once(spark, data_dir):
     }
     for r in got:
         assert 0 < r.departures <= exact[(r.departure_city, r.hour_start)]
+
+
+def test_snapshots_keep_the_same_result(spark, data_dir):
+    folder, chunks = _staged_feed(data_dir, 5)
+    _release(chunks, 5)
+    state = tempfile.mkdtemp(prefix="flightmart-state-")
+    got = feed.flight_updates_stream_merge(spark, folder, table="t_stream_snap", state_dir=state,
+                                           file_pattern="updates-*.parquet", max_files_per_trigger=1,
+                                           snapshot_every=2).collect()
+    flights = read_table(spark, f"{data_dir}/sf0.001", "flights_v")
+    updates = read_table(spark, f"{data_dir}/sf0.001", "flight_updates")
+    assert_same_bag(got, status.merged_status(flights, updates).collect())
+    snapshots = sorted(r.batch_id for r in spark.read.parquet(f"{state}/states_snapshots").collect())
+    assert snapshots == [2, 4]
+
+
+def test_files_out_of_receipt_order_lose_nothing(spark, data_dir):
+    folder, chunks = _staged_feed(data_dir, 4)
+    for i, path in enumerate(reversed(chunks)):
+        target = path.replace("/.part-", "/updates-")
+        shutil.copy(path, target)
+        os.utime(target, (1_500_000_000 + i, 1_500_000_000 + i))
+    got = feed.flight_updates_stream_merge(spark, folder, table="t_stream_reversed",
+                                           file_pattern="updates-*.parquet", max_files_per_trigger=1).collect()
+    flights = read_table(spark, f"{data_dir}/sf0.001", "flights_v")
+    updates = read_table(spark, f"{data_dir}/sf0.001", "flight_updates")
+    assert_same_bag(got, status.merged_status(flights, updates).collect())
