@@ -87,3 +87,15 @@ def test_cancellation_scores_are_probabilities(spark, data_dir, tmp_path):
     scored = models.cancellation_model(spark, root, model_path=str(tmp_path / "model")).collect()
     assert scored
     assert all(0.0 <= r.cancel_probability <= 1.0 for r in scored)
+
+
+def test_cancellation_ranks_held_out_flights_above_chance(spark, data_dir, tmp_path):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    scored = models.cancellation_model(spark, f"{data_dir}/sf0.01", model_path=str(tmp_path / "model"))
+    labelled = scored.withColumn("y", F.col("cancelled").cast("double"))
+    assert labelled.where("cancelled").count() > 0
+    auc = BinaryClassificationEvaluator(
+        rawPredictionCol="cancel_probability", labelCol="y", metricName="areaUnderROC"
+    ).evaluate(labelled)
+    assert auc > 0.5
