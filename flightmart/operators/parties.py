@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.session import checkpoint_root
+from flightmart.session import cut_lineage
 
 
 def _fingerprint_cols():
@@ -55,8 +55,7 @@ def party_classes(members: DataFrame, fingerprint=None) -> DataFrame:
     )
     fp = F.concat_ws(":", F.col("size").cast("string"), F.col("fp1").cast("string"), F.col("fp2").cast("string"))
     tagged = mult.join(per_booking.select("book_ref", "size", "distinct_ids", fp.alias("fp")), "book_ref")
-    checkpoint_root(tagged.sparkSession)
-    tagged = tagged.checkpoint(eager=True)
+    tagged = cut_lineage(tagged)
 
     reps = tagged.groupBy("fp").agg(F.min("book_ref").alias("rep"))
     rep_rows = tagged.join(reps.withColumnRenamed("rep", "book_ref"), ["fp", "book_ref"], "left_semi").select(

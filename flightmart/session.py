@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -56,6 +57,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return a frame that reads it back.
+
+    The rows are persisted while the checkpoint is taken: an eager
+    checkpoint first runs a job to compute the rows and then writes them,
+    and without the cache it would compute them twice.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def state_path(spark: SparkSession, *parts: str) -> str:
     """A path under the checkpoint root for one job's state."""
     return "/".join([checkpoint_root(spark), "flightmart", *parts])
