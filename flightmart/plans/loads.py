@@ -21,16 +21,18 @@ def relation_extract(spark: SparkSession, source: "TableSource | str", name: str
     return extract_relation(spark, source, name, **jdbc_options)
 
 
-def seats_snapshot_load(spark: SparkSession, source: "TableSource | str", table: str = "flightmart_seats") -> DataFrame:
+def seats_snapshot_load(
+    spark: SparkSession, source: "TableSource | str", table: str = "flightmart_seats", **jdbc_options
+) -> DataFrame:
     """Replace the seats warehouse table with an unchanged copy of the source; returns the table."""
-    return snapshot_load(extract_relation(spark, source, "seats"), table)
+    return snapshot_load(extract_relation(spark, source, "seats", **jdbc_options), table)
 
 
 def flights_partitioned_load(
-    spark: SparkSession, source: "TableSource | str", table: str = "flightmart_flights"
+    spark: SparkSession, source: "TableSource | str", table: str = "flightmart_flights", **jdbc_options
 ) -> DataFrame:
     """Replace the flights table, partitioned by the UTC date of actual departure; returns the table."""
-    return date_partitioned_load(extract_relation(spark, source, "flights_v"), table)
+    return date_partitioned_load(extract_relation(spark, source, "flights_v", **jdbc_options), table)
 
 
 def warehouse_load(
@@ -38,10 +40,17 @@ def warehouse_load(
     source: "TableSource | str",
     seats_table: str = "flightmart_wh_seats",
     flights_table: str = "flightmart_wh_flights",
+    seats_options: dict | None = None,
+    flights_options: dict | None = None,
 ) -> DataFrame:
-    """The whole load job: seats snapshot and date-partitioned flights; returns the flights table."""
-    seats_snapshot_load(spark, source, seats_table)
-    return flights_partitioned_load(spark, source, flights_table)
+    """The whole load job: seats snapshot and date-partitioned flights; returns the flights table.
+
+    With a ``jdbc:`` source, ``seats_options`` and ``flights_options`` go
+    to the database reader (connection properties, slicing column, bounds
+    and number of slices).
+    """
+    seats_snapshot_load(spark, source, seats_table, **(seats_options or {}))
+    return flights_partitioned_load(spark, source, flights_table, **(flights_options or {}))
 
 
 def flights_partition_refresh(batch: DataFrame, table: str) -> DataFrame:
