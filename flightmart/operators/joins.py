@@ -1,6 +1,6 @@
 """Size-checked broadcast of dimension relations.
 
-The reference relations (airports, aircraft types, seat maps, routes)
+The lookup relations (airports, aircraft types, seat maps, routes)
 do not grow with the bookings, which makes them natural broadcast sides.
 Rather than trusting that, ``dimension`` checks the optimizer's size
 estimate of the relation (from file statistics, no job is run) and adds

@@ -38,7 +38,7 @@ SCHEMAS: dict[str, str] = {
     ),
 }
 
-# Relations whose row count does not grow with the data (reference data
+# Relations whose row count does not grow with the data (lookup data
 # of the airline: airports, aircraft types, seat maps, timetable).  They
 # are the only sides the jobs broadcast by hint; every other join is left
 # to the adaptive planner, which broadcasts only after measuring.
