@@ -45,10 +45,13 @@ def _airport_cities(spark: SparkSession, source) -> DataFrame:
 def no_direct_flight(spark: SparkSession, source: "TableSource | str", origin: str = "Москва") -> DataFrame:
     """Airport cities that no flight from ``origin`` reaches directly (any status counts as a connection)."""
     cities = _airport_cities(spark, source).where(F.col("city") != origin)
+    # Distinct destinations first: map-side aggregation shrinks the flights
+    # to one row per city before the anti-join shuffles them.
     reached = (
         read_table(spark, source, "flights_v")
         .where(F.col("departure_city") == origin)
         .select(F.col("arrival_city").alias("city"))
+        .distinct()
     )
     return cities.join(reached, "city", "left_anti")
 
@@ -66,8 +69,10 @@ def missing_direct_pairs(spark: SparkSession, source: "TableSource | str") -> Da
     pairs = cities.select(F.col("city").alias("origin"), F.explode(all_cities).alias("city")).where(
         F.col("origin") != F.col("city")
     )
-    flown = read_table(spark, source, "flights_v").select(
-        F.col("departure_city").alias("origin"), F.col("arrival_city").alias("city")
+    flown = (
+        read_table(spark, source, "flights_v")
+        .select(F.col("departure_city").alias("origin"), F.col("arrival_city").alias("city"))
+        .distinct()
     )
     return pairs.join(flown, ["origin", "city"], "left_anti")
 

@@ -1,4 +1,7 @@
-"""Small tables written to a temporary folder, with the declared schemas."""
+"""Small tables written to a temporary folder, with the declared schemas.
+
+Every row the helpers build is made up for the tests.
+"""
 
 import datetime as dt
 import decimal
