@@ -115,6 +115,51 @@ def late_update_report(spark: SparkSession, source: "TableSource | str", late_af
     )
 
 
+# Progress of a flight's status: a message may never move a flight back
+# to an earlier stage (Cancelled ends the flight like Arrived does).
+STATUS_STAGE = {"Scheduled": 0, "On Time": 1, "Delayed": 1, "Departed": 2, "Arrived": 3, "Cancelled": 3}
+
+
+def _stage(c: str) -> Column:
+    expr = F.lit(None).cast("int")
+    for status_name, stage in STATUS_STAGE.items():
+        expr = F.when(F.col(c) == status_name, F.lit(stage)).otherwise(expr)
+    return expr
+
+
+def status_feed_quality(spark: SparkSession, source: "TableSource | str") -> DataFrame:
+    """Per UTC day of the change: messages, messages that move a flight to an earlier stage, and conflicting repeats.
+
+    Repeated update ids are one message when their copies agree; a
+    conflicting repeat is an update id whose copies differ in status,
+    actual times or event time.  Stages follow the order Scheduled, then
+    On Time or Delayed, then Departed, then Arrived or Cancelled; a
+    message is backwards when its stage is lower than that of the
+    flight's previous message in event order.
+    """
+    updates = read_table(spark, source, "flight_updates")
+    copies = updates.groupBy("update_id").agg(
+        F.count_distinct(
+            F.struct(
+                F.coalesce("status", F.lit("")),
+                F.coalesce(F.unix_micros("actual_departure"), F.lit(-1)),
+                F.coalesce(F.unix_micros("actual_arrival"), F.lit(-1)),
+                F.unix_micros("updated_at"),
+            )
+        ).alias("versions")
+    )
+    messages = updates.dropDuplicates(["update_id"]).join(copies, "update_id")
+    w = Window.partitionBy("flight_id").orderBy("updated_at", "update_id")
+    flagged = messages.withColumn("stage", _stage("status")).withColumn(
+        "backwards", F.coalesce(F.col("stage") < F.lag("stage").over(w), F.lit(False))
+    )
+    return flagged.groupBy(utc_date("updated_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if("backwards").alias("backwards"),
+        F.count_if(F.col("versions") > 1).alias("conflicting_repeats"),
+    )
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 FLIGHT_STATUS_MERGE_SQL = """
 WITH u AS (SELECT DISTINCT ON (update_id) * FROM flight_updates WHERE flight_id IN (SELECT flight_id FROM flights_v)),
@@ -141,3 +186,17 @@ SELECT CAST(timezone('UTC', updated_at) AS DATE) AS day, count(*)::BIGINT AS mes
        max(CAST(floor((epoch_us(received_at) - epoch_us(updated_at)) / 1000000.0) AS BIGINT)) AS max_lag_seconds
 FROM (SELECT DISTINCT ON (update_id) * FROM flight_updates) GROUP BY 1
 """
+
+STATUS_FEED_QUALITY_SQL = """
+WITH v AS (SELECT update_id, count(DISTINCT (coalesce(status, ''), coalesce(epoch_us(actual_departure), -1),
+                                            coalesce(epoch_us(actual_arrival), -1), epoch_us(updated_at))) AS versions
+           FROM flight_updates GROUP BY update_id),
+m AS (SELECT u.*, v.versions,
+             CASE status WHEN 'Scheduled' THEN 0 WHEN 'On Time' THEN 1 WHEN 'Delayed' THEN 1 WHEN 'Departed' THEN 2
+                         WHEN 'Arrived' THEN 3 WHEN 'Cancelled' THEN 3 END AS stage
+      FROM (SELECT DISTINCT ON (update_id) * FROM flight_updates) u JOIN v USING (update_id)),
+f AS (SELECT *, coalesce(stage < lag(stage) OVER (PARTITION BY flight_id ORDER BY updated_at, update_id), false) AS backwards FROM m)
+SELECT CAST(timezone('UTC', updated_at) AS DATE) AS day, count(*)::BIGINT AS messages,
+       count(*) FILTER (WHERE backwards)::BIGINT AS backwards, count(*) FILTER (WHERE versions > 1)::BIGINT AS conflicting_repeats
+FROM f GROUP BY 1
+"""
