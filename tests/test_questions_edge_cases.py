@@ -182,3 +182,25 @@ def test_empty_tables_never_fail(spark):
     root = write_tables(spark, {})
     got = sorted((r.id, r.response) for r in mart.answers(spark, root).collect())
     assert got == [(2, "0"), (3, "0"), (16, None), (20, "0")]
+
+
+def test_feed_quality_flags_backward_steps_and_conflicts(spark):
+    from flightmart.plans import status
+    from .tables import ts
+
+    def msg(uid, fid, st, at):
+        return {"update_id": uid, "flight_id": fid, "status": st, "updated_at": ts(at), "received_at": ts(at),
+                "actual_departure": None, "actual_arrival": None}
+
+    updates = [
+        msg(1, 10, "Departed", "2016-09-01T10:00:00"),
+        msg(2, 10, "Scheduled", "2016-09-01T11:00:00"),
+        msg(3, 11, "On Time", "2016-09-01T09:00:00"),
+        msg(3, 11, "On Time", "2016-09-01T09:00:00"),
+        msg(4, 11, "Delayed", "2016-09-02T09:00:00"),
+        msg(4, 11, "Cancelled", "2016-09-02T09:00:00"),
+    ]
+    root = write_tables(spark, {"flight_updates": updates})
+    got = sorted(tuple(r) for r in status.status_feed_quality(spark, root).collect())
+    import datetime as dt
+    assert got == [(dt.date(2016, 9, 1), 3, 1, 0), (dt.date(2016, 9, 2), 1, 0, 1)]
