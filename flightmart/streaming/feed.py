@@ -84,6 +84,9 @@ def flight_updates_stream_merge(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         log.write(latest_state(batch.dropDuplicates(["update_id"])), batch_id, fold=fold_states)
+        # A long-running stream also rewrites the table at every snapshot.
+        if trigger and snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+            replace_table(current_flight_status(spark, source, state_dir), table)
 
     _run(feed.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{state_dir}/checkpoint"), trigger)
     return replace_table(current_flight_status(spark, source, state_dir), table)
@@ -155,9 +158,12 @@ def watermarked_departure_counts(
 ) -> DataFrame:
     """Departures per origin city and event-time hour, each hour emitted once after the watermark passes it.
 
-    The watermark trails the latest actual departure seen by ``lateness``;
-    messages for an hour that has already closed are dropped.  Hours the
-    watermark has not yet passed are not in the output.
+    The watermark trails the latest actual departure seen by ``lateness``.
+    An hour is emitted once, in the batch after the watermark passes its
+    end; messages for an hour already emitted are dropped (Spark guarantees
+    to count every message within ``lateness`` and drops later ones from
+    the following batch on).  Hours the watermark has not yet passed are
+    not in the output.
     """
     state_dir = state_dir or run_folder(spark, "watermarked_departure_counts")
     log = BatchLog(f"{state_dir}/closed_hours")

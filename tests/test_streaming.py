@@ -137,3 +137,37 @@ def test_files_out_of_receipt_order_lose_nothing(spark, data_dir):
     flights = read_table(spark, f"{data_dir}/sf0.001", "flights_v")
     updates = read_table(spark, f"{data_dir}/sf0.001", "flight_updates")
     assert_same_bag(got, status.merged_status(flights, updates).collect())
+
+
+def test_watermark_drops_messages_for_closed_hours(spark, tmp_path):
+    """Made-up feed: a departure for the 10:00 hour arrives after that hour has been emitted."""
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from .tables import flight, ts, write_tables
+
+    folder = write_tables(spark, {"flights_v": [flight(i, dep="A") for i in range(1, 6)]})
+    os.remove(f"{folder}/flight_updates.parquet")
+
+    def msg(uid, fid, dep):
+        t = ts(dep)
+        return {"update_id": uid, "flight_id": fid, "status": "Departed", "actual_departure": t,
+                "actual_arrival": None, "updated_at": t, "received_at": t}
+
+    schema = pa.schema([("update_id", pa.int64()), ("flight_id", pa.int64()), ("status", pa.string()),
+                        ("actual_departure", pa.timestamp("us", tz="UTC")), ("actual_arrival", pa.timestamp("us", tz="UTC")),
+                        ("updated_at", pa.timestamp("us", tz="UTC")), ("received_at", pa.timestamp("us", tz="UTC"))])
+    batches = [
+        [msg(1, 1, "2016-09-01T10:05:00"), msg(2, 2, "2016-09-01T14:00:00")],
+        [msg(4, 4, "2016-09-01T16:10:00")],
+        [msg(3, 3, "2016-09-01T10:30:00"), msg(5, 5, "2016-09-01T20:00:00")],
+    ]
+    for i, rows in enumerate(batches):
+        path = f"{folder}/updates-{i}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
+        os.utime(path, (1_500_000_000 + i, 1_500_000_000 + i))
+    got = feed.watermarked_departure_counts(spark, folder, table="t_closed_hours", file_pattern="updates-*.parquet",
+                                            max_files_per_trigger=1).collect()
+    hours = {(r.hour_start.replace(tzinfo=None) if r.hour_start.tzinfo else r.hour_start): r.departures for r in got}
+    assert hours == {dt.datetime(2016, 9, 1, 10): 1, dt.datetime(2016, 9, 1, 14): 1, dt.datetime(2016, 9, 1, 16): 1}
