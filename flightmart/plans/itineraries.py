@@ -106,7 +106,7 @@ o AS (SELECT l.ticket_no, f.*, row_number() OVER (PARTITION BY l.ticket_no ORDER
 TICKET_ITINERARIES_SQL = f"""
 WITH {_ORDERED}
 SELECT a.ticket_no, a.n::BIGINT AS legs, a.departure_city AS origin, b.arrival_city AS destination,
-       a.scheduled_departure AS first_departure, b.scheduled_arrival AS last_arrival,
+       timezone('UTC', a.scheduled_departure) AS first_departure, timezone('UTC', b.scheduled_arrival) AS last_arrival,
        coalesce(a.n > 1 AND a.departure_city = b.arrival_city, false) AS round_trip
 FROM o a JOIN o b ON a.ticket_no = b.ticket_no AND a.rn = 1 AND b.rn = b.n
 """
@@ -133,7 +133,7 @@ n AS (SELECT *, CAST(sum(new_trip) OVER (PARTITION BY passenger_id ORDER BY sche
 SELECT passenger_id, trip_no, count(*)::BIGINT AS legs,
        arg_min(departure_city, (scheduled_departure, flight_id, ticket_no)) AS origin,
        arg_max(arrival_city, (scheduled_departure, flight_id, ticket_no)) AS destination,
-       min(scheduled_departure) AS first_departure,
-       arg_max(scheduled_arrival, (scheduled_departure, flight_id, ticket_no)) AS last_arrival
+       timezone('UTC', min(scheduled_departure)) AS first_departure,
+       timezone('UTC', arg_max(scheduled_arrival, (scheduled_departure, flight_id, ticket_no))) AS last_arrival
 FROM n GROUP BY 1, 2
 """

@@ -58,7 +58,14 @@ def flights_partition_refresh(batch: DataFrame, table: str) -> DataFrame:
     return partition_refresh(batch, table)
 
 
-# Reference SQL (DuckDB dialect) for the loads above.
-RELATION_EXTRACT_SQL = "SELECT * FROM flights_v"
+# Reference SQL (DuckDB dialect) for the loads above; instants are returned as UTC wall-clock times.
+NAIVE_FLIGHT_TIMES = (
+    "REPLACE (timezone('UTC', scheduled_departure) AS scheduled_departure, "
+    "timezone('UTC', scheduled_arrival) AS scheduled_arrival, "
+    "timezone('UTC', actual_departure) AS actual_departure, timezone('UTC', actual_arrival) AS actual_arrival)"
+)
+RELATION_EXTRACT_SQL = f"SELECT * {NAIVE_FLIGHT_TIMES} FROM flights_v"
 SEATS_SNAPSHOT_LOAD_SQL = "SELECT * FROM seats"
-FLIGHTS_PARTITIONED_LOAD_SQL = "SELECT *, CAST(timezone('UTC', actual_departure) AS DATE) AS data_act_dep FROM flights_v"
+FLIGHTS_PARTITIONED_LOAD_SQL = (
+    f"SELECT * {NAIVE_FLIGHT_TIMES}, CAST(timezone('UTC', actual_departure) AS DATE) AS data_act_dep FROM flights_v"
+)

@@ -168,14 +168,14 @@ last AS (SELECT flight_id, arg_max(status, (updated_at, update_id)) AS status, a
 dep AS (SELECT flight_id, arg_max(actual_departure, (updated_at, update_id)) AS d FROM u WHERE actual_departure IS NOT NULL GROUP BY 1),
 arr AS (SELECT flight_id, arg_max(actual_arrival, (updated_at, update_id)) AS a FROM u WHERE actual_arrival IS NOT NULL GROUP BY 1),
 f AS (SELECT DISTINCT ON (flight_id) * FROM flights_v)
-SELECT f.flight_id, coalesce(last.status, f.status) AS status, coalesce(dep.d, f.actual_departure) AS actual_departure,
-       coalesce(arr.a, f.actual_arrival) AS actual_arrival, last.uid AS last_update_id
+SELECT f.flight_id, coalesce(last.status, f.status) AS status, timezone('UTC', coalesce(dep.d, f.actual_departure)) AS actual_departure,
+       timezone('UTC', coalesce(arr.a, f.actual_arrival)) AS actual_arrival, last.uid AS last_update_id
 FROM f LEFT JOIN last USING (flight_id) LEFT JOIN dep USING (flight_id) LEFT JOIN arr USING (flight_id)
 """
 
 FLIGHT_STATUS_HISTORY_SQL = """
-SELECT update_id, flight_id, status, updated_at AS valid_from,
-       lead(updated_at) OVER (PARTITION BY flight_id ORDER BY updated_at, update_id) AS valid_to,
+SELECT update_id, flight_id, status, timezone('UTC', updated_at) AS valid_from,
+       timezone('UTC', lead(updated_at) OVER (PARTITION BY flight_id ORDER BY updated_at, update_id)) AS valid_to,
        lead(updated_at) OVER (PARTITION BY flight_id ORDER BY updated_at, update_id) IS NULL AS is_current
 FROM (SELECT DISTINCT ON (update_id) * FROM flight_updates)
 """
