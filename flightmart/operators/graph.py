@@ -95,6 +95,12 @@ def page_rank(
     no global sum, and the ranks are z divided by its total.  Convergence
     (largest relative change below ``tolerance``) is checked every
     ``check_every`` rounds, where lineage is also cut.
+
+    When the changes of two checks shrink by a steady factor r, the error
+    is dominated by one geometric component and z is moved ahead by
+    (z - z_before) * r / (1 - r) (Aitken extrapolation).  This only
+    changes where the iteration continues from; convergence is still
+    judged on plain rounds, and the fixed point is the same.
     """
     edges = _cut(edges.select("src", "dst").distinct())
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
@@ -103,18 +109,19 @@ def page_rank(
     nodes = _cut(nodes)
     z = nodes.select("node", F.lit(1.0).alias("z"))
     rounds = 0
+    last_change = last_ratio = None
     while rounds < max_rounds:
         previous = z
         for _ in range(check_every):
-            incoming = (
-                weighted.join(z.select(F.col("node").alias("src"), "z"), "src")
-                .groupBy("dst")
-                .agg(F.sum(F.col("w") * F.col("z")).alias("incoming"))
+            # Contributions along edges plus a zero for every node, summed in
+            # one aggregation: nodes without incoming edges keep z = 1.
+            shares = weighted.join(z.select(F.col("node").alias("src"), "z"), "src").select(
+                F.col("dst").alias("node"), (F.col("w") * F.col("z")).alias("share")
             )
-            # The node list comes from the fixed frame, so each round refers to
-            # the previous z once and the plan grows linearly between cuts.
-            z = nodes.join(incoming.withColumnRenamed("dst", "node"), "node", "left").select(
-                "node", (F.lit(1.0) + F.coalesce("incoming", F.lit(0.0))).alias("z")
+            z = (
+                shares.unionByName(nodes.select("node", F.lit(0.0).alias("share")))
+                .groupBy("node")
+                .agg((F.lit(1.0) + F.sum("share")).alias("z"))
             )
             rounds += 1
         z = _cut(z)
@@ -125,5 +132,16 @@ def page_rank(
         )
         if change is None or change < tolerance:
             break
+        ratio = change / last_change if last_change else None
+        if ratio is not None and last_ratio is not None and 0 < ratio < 0.9 and abs(ratio - last_ratio) < 0.05 * ratio:
+            step = ratio / (1 - ratio)
+            z = _cut(
+                z.join(previous.select("node", F.col("z").alias("before")), "node").select(
+                    "node", (F.col("z") + (F.col("z") - F.col("before")) * F.lit(step)).alias("z")
+                )
+            )
+            last_change, last_ratio = None, None
+        else:
+            last_change, last_ratio = change, ratio
     total = z.agg(F.sum("z")).scalar()
     return z.select("node", (F.col("z") / total).alias("rank"))
