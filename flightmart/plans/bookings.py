@@ -187,15 +187,19 @@ def passenger_name_conflicts(spark: SparkSession, source: "TableSource | str") -
 
 
 def passenger_contacts(spark: SparkSession, source: "TableSource | str") -> DataFrame:
-    """Phone and email parsed from each ticket's JSON contact data."""
+    """Phone and email parsed from each ticket's JSON contact data.
+
+    ``get_json_object`` reads the top-level keys without building a map,
+    so malformed text, non-objects and repeated keys give nulls instead of
+    failing the job.
+    """
     tickets = distinct_tickets(_tickets(spark, source))
-    parsed = F.from_json("contact_data", "map<string,string>", {"mode": "PERMISSIVE"})
     is_object = F.trim(F.col("contact_data")).startswith("{")
     return tickets.select(
         "ticket_no",
         "passenger_id",
-        F.when(is_object, parsed["phone"]).alias("phone"),
-        F.when(is_object, parsed["email"]).alias("email"),
+        F.when(is_object, F.get_json_object("contact_data", "$.phone")).alias("phone"),
+        F.when(is_object, F.get_json_object("contact_data", "$.email")).alias("email"),
     )
 
 

@@ -204,3 +204,21 @@ def test_feed_quality_flags_backward_steps_and_conflicts(spark):
     got = sorted(tuple(r) for r in status.status_feed_quality(spark, root).collect())
     import datetime as dt
     assert got == [(dt.date(2016, 9, 1), 3, 1, 0), (dt.date(2016, 9, 2), 1, 0, 1)]
+
+
+def test_contacts_survive_odd_json(spark):
+    # Made-up contact strings: a repeated key, an array, broken text, a non-JSON line and null.
+    t = [
+        ticket("1", "B1", "a", contact='{"phone": "+71", "email": "a@x.example"}'),
+        ticket("2", "B1", "b", contact='{"phone": "+72", "phone": "+73"}'),
+        ticket("3", "B1", "c", contact='["+74"]'),
+        ticket("4", "B1", "d", contact='{"phone": '),
+        ticket("5", "B1", "e", contact="phone: +75"),
+        ticket("6", "B1", "f", contact=None),
+    ]
+    root = write_tables(spark, {"tickets": t})
+    got = {r.ticket_no: (r.phone, r.email) for r in bookings.passenger_contacts(spark, root).collect()}
+    assert got["1"] == ("+71", "a@x.example")
+    assert got["2"][0] in ("+72", "+73") and got["2"][1] is None
+    assert got["3"] == (None, None) and got["4"] == (None, None)
+    assert got["5"] == (None, None) and got["6"] == (None, None)
