@@ -240,6 +240,24 @@ def schedule_adherence(
     )
 
 
+def aircraft_daily_utilization(spark: SparkSession, source: "TableSource | str") -> DataFrame:
+    """Per aircraft type and UTC day of actual departure: flights that left, and minutes flown by those that arrived.
+
+    Copies of flights collapse to one; arrived flights without a parsable
+    actual duration count as flights but add no minutes.
+    """
+    flights = distinct_flights(_flights(spark, source)).where(has_left() & F.col("actual_departure").isNotNull())
+    rows = flights.select(
+        "aircraft_code",
+        utc_date("actual_departure").alias("day"),
+        F.when(arrived(), duration_minutes("actual_duration")).alias("minutes"),
+    )
+    return rows.groupBy("aircraft_code", "day").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.coalesce(F.sum("minutes"), F.lit(0)).cast("long").alias("flown_minutes"),
+    )
+
+
 # Reference SQL (DuckDB dialect) for the questions above.
 _DURATION_RE = "'^([0-9]+):([0-5][0-9]):([0-5][0-9])$'"
 
@@ -373,3 +391,11 @@ SELECT cal.flight_no, cal.day, CASE WHEN expected THEN 'missing' ELSE 'unschedul
 FROM cal LEFT JOIN op ON op.flight_no = cal.flight_no AND op.day = cal.day
 WHERE expected <> (op.flight_no IS NOT NULL)
 """
+
+AIRCRAFT_DAILY_UTILIZATION_SQL = f"""
+SELECT aircraft_code, {_sql_utc_date('actual_departure')} AS day, count(*)::BIGINT AS flights,
+       coalesce(sum(CASE WHEN status = 'Arrived' THEN {_sql_minutes('actual_duration')} END), 0)::BIGINT AS flown_minutes
+FROM (SELECT DISTINCT ON (flight_id) * FROM flights_v)
+WHERE status IN ('Arrived', 'Departed') AND actual_departure IS NOT NULL
+GROUP BY 1, 2
+"""
