@@ -1,4 +1,5 @@
-"""Command-line entry: ``spark-submit --py-files flightmart.zip -m flightmart <job> ...``.
+"""Command-line entry: ``spark-submit --py-files flightmart.zip flightmart/__main__.py <job> ...``
+(or ``python -m flightmart <job> ...`` with a local session).
 
 Jobs:
 
