@@ -89,3 +89,31 @@ def test_questions_prune_the_partitioned_flights_table(spark, data_dir):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PartitionFilters: [isnotnull(data_act_dep" in plan
         assert sorted(df.collect()) == sorted(query(spark, root).collect())
+
+
+def test_jdbc_extract_passes_slices_and_declared_schema(spark, data_dir, monkeypatch):
+    """The database reader is replaced by one over the test files; the call it receives is checked."""
+    from pyspark.sql import DataFrameReader
+
+    from flightmart.sources.extract import extract_relation
+    from flightmart.sources.tables import SCHEMAS, schema_of
+
+    calls = []
+
+    def fake_jdbc(self, url, table, predicates=None, properties=None, **kwargs):
+        calls.append((url, table, predicates, properties))
+        frame = spark.read.parquet(f"{data_dir}/sf0.001/flights_v.parquet")
+        # the database hands back loosely typed columns; the extractor casts them
+        return frame.select(*[frame[c].cast("string").alias(c) for c in frame.columns])
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
+    df = extract_relation(
+        spark, "jdbc:postgresql://db/bookings", "flights_v",
+        properties={"user": "u"}, slice_column="flight_id", lower=1_000_000, upper=1_000_100, slices=4,
+    )
+    assert df.schema == schema_of("flights_v")
+    url, table, predicates, props = calls[0]
+    assert (url, table) == ("jdbc:postgresql://db/bookings", "flights_v")
+    assert len(predicates) == 4 and "IS NULL" in predicates[0]
+    assert props["customSchema"] == SCHEMAS["flights_v"] and props["user"] == "u" and "fetchsize" in props
+    assert df.count() == spark.read.parquet(f"{data_dir}/sf0.001/flights_v.parquet").count()
