@@ -174,6 +174,50 @@ def route_load_by_month(spark: SparkSession, source: "TableSource | str") -> Dat
     )
 
 
+def route_fare_levels(spark: SparkSession, source: "TableSource | str") -> DataFrame:
+    """Fare levels per city pair and fare class on flights not cancelled: legs, lowest, highest and mean fare, distinct fares.
+
+    Legs are reduced per (flight, class) before they meet the flights, so a
+    hot flight is summed in parallel; the fare range and the distinct fares
+    need the fares themselves, which are grouped by (flight, class, fare)
+    first.
+    """
+    flights = distinct_flights(read_table(spark, source, "flights_v")).where(not_cancelled()).select(
+        "flight_id", "departure_city", "arrival_city"
+    )
+    fares = (
+        distinct_legs(read_table(spark, source, "ticket_flights"))
+        .where(F.col("amount").isNotNull())
+        .groupBy("flight_id", "fare_conditions", "amount")
+        .agg(F.count(F.lit(1)).alias("legs"))
+    )
+    levels = (
+        fares.join(flights, "flight_id")
+        .groupBy("departure_city", "arrival_city", "fare_conditions")
+        .agg(
+            F.sum("legs").cast("long").alias("legs"),
+            F.min("amount").alias("min_fare"),
+            F.max("amount").alias("max_fare"),
+            F.sum((F.col("amount") * 100).cast("long") * F.col("legs")).alias("cents"),
+            F.count_distinct("amount").alias("distinct_fares"),
+        )
+    )
+    # Mean in whole cents, rounded half up, in exact integer arithmetic.
+    twice = F.col("cents") * 2 + F.col("legs")
+    exact = (twice - F.pmod(twice, F.col("legs") * 2)).cast("decimal(38,0)")
+    mean_cents = (exact / (F.col("legs") * 2).cast("decimal(38,0)")).cast("decimal(38,0)")
+    return levels.select(
+        "departure_city",
+        "arrival_city",
+        "fare_conditions",
+        "legs",
+        "min_fare",
+        "max_fare",
+        (mean_cents / F.lit(100)).cast("decimal(16,2)").alias("mean_fare"),
+        "distinct_fares",
+    )
+
+
 # Reference SQL (DuckDB dialect) for the reports above.
 _DISTINCT = """
 legs AS (SELECT DISTINCT ON (ticket_no, flight_id) * FROM ticket_flights),
@@ -255,3 +299,13 @@ SELECT departure_city, arrival_city, month, count(*)::BIGINT AS flights, coalesc
        CASE WHEN coalesce(sum(seats), 0) > 0 THEN coalesce(sum(sold), 0)::DOUBLE / sum(seats) END AS load_factor
 FROM p GROUP BY 1, 2, 3
 """
+
+ROUTE_FARE_LEVELS_SQL = """
+WITH f AS (SELECT DISTINCT ON (flight_id) * FROM flights_v WHERE status <> 'Cancelled'),
+l AS (SELECT DISTINCT ON (ticket_no, flight_id) * FROM ticket_flights WHERE amount IS NOT NULL)
+SELECT f.departure_city, f.arrival_city, l.fare_conditions, count(*)::BIGINT AS legs,
+       min(l.amount) AS min_fare, max(l.amount) AS max_fare,
+       CAST(((2 * CAST(sum(l.amount * 100) AS BIGINT) + count(*)) // (2 * count(*))) / 100.0 AS DECIMAL(16,2)) AS mean_fare,
+       count(DISTINCT l.amount)::BIGINT AS distinct_fares
+FROM l JOIN f USING (flight_id) GROUP BY 1, 2, 3
+"""
