@@ -117,3 +117,24 @@ def test_jdbc_extract_passes_slices_and_declared_schema(spark, data_dir, monkeyp
     assert len(predicates) == 4 and "IS NULL" in predicates[0]
     assert props["customSchema"] == SCHEMAS["flights_v"] and props["user"] == "u" and "fetchsize" in props
     assert df.count() == spark.read.parquet(f"{data_dir}/sf0.001/flights_v.parquet").count()
+
+
+def test_reruns_replace_rather_than_append(spark, data_dir):
+    from flightmart.plans import mart, quality
+
+    root = f"{data_dir}/sf0.001"
+    suffix = uuid.uuid4().hex[:6]
+    first = mart.results_mart(spark, root, results_table=f"results_{suffix}").count()
+    assert mart.results_mart(spark, root, results_table=f"results_{suffix}").count() == first
+    names = dict(tickets_table=f"tk_{suffix}", legs_table=f"lg_{suffix}", quarantine_table=f"lq_{suffix}")
+    legs = quality.clean_legs_load(spark, root, **names).count()
+    assert quality.clean_legs_load(spark, root, **names).count() == legs
+    assert spark.table(f"lq_{suffix}").count() == spark.table(f"lq_{suffix}").distinct().count()
+    q1 = quality.flights_quality_quarantine(spark, root, clean_table=f"fc_{suffix}", quarantine_table=f"fq_{suffix}").count()
+    q2 = quality.flights_quality_quarantine(spark, root, clean_table=f"fc_{suffix}", quarantine_table=f"fq_{suffix}").count()
+    assert q1 == q2
+    clean_ids = {r.flight_id for r in spark.table(f"fc_{suffix}").select("flight_id").collect()}
+    assert len(clean_ids) == spark.table(f"fc_{suffix}").count()
+    quarantined = {r.flight_id for r in spark.table(f"fq_{suffix}").select("flight_id").collect()}
+    every = {r.flight_id for r in read_table(spark, root, "flights_v").select("flight_id").collect()}
+    assert clean_ids | quarantined == every
