@@ -108,7 +108,13 @@ def route_distances(spark: SparkSession, source: "TableSource | str", radius_km:
 
 
 def two_hop_connections(spark: SparkSession, source: "TableSource | str") -> DataFrame:
-    """City pairs with no direct route that one change connects, with the number of transfer cities."""
+    """City pairs with no direct route that one change connects, with the number of transfer cities.
+
+    Paths are the edge list joined to itself on the transfer city, so a
+    hub contributes (in-degree x out-degree) paths before they are counted
+    per pair.  The edges come from the timetable (distinct city pairs of
+    routes), whose size does not grow with bookings or flights.
+    """
     edges = graph.city_edges(read_table(spark, source, "routes"))
     first = edges.select(F.col("src").alias("origin"), F.col("dst").alias("via"))
     second = edges.select(F.col("src").alias("via"), F.col("dst").alias("destination"))
