@@ -18,10 +18,10 @@ from flightmart.operators.relations import distinct_flights, distinct_legs, dist
 from flightmart.sources.tables import TableSource, read_table
 
 
-def _ordered_legs(spark: SparkSession, source) -> DataFrame:
+def _ordered_legs(spark: SparkSession, source, *extra: str) -> DataFrame:
     legs = distinct_legs(read_table(spark, source, "ticket_flights")).select("ticket_no", "flight_id")
     flights = distinct_flights(read_table(spark, source, "flights_v")).select(
-        "flight_id", "departure_city", "arrival_city", "scheduled_departure", "scheduled_arrival"
+        "flight_id", "departure_city", "arrival_city", "scheduled_departure", "scheduled_arrival", *extra
     )
     return legs.join(flights, "flight_id").withColumn("order_key", F.struct("scheduled_departure", "flight_id"))
 
@@ -94,6 +94,40 @@ def passenger_trips(spark: SparkSession, source: "TableSource | str", gap_hours:
     )
 
 
+def misconnected_passengers(
+    spark: SparkSession, source: "TableSource | str", min_connection_minutes: int = 30
+) -> DataFrame:
+    """Same-city connections whose next leg actually left less than ``min_connection_minutes``
+    after the earlier leg actually arrived.
+
+    Consecutive legs follow the schedule order of ``connection_times``; only
+    pairs where the earlier flight has an actual arrival and the next one
+    an actual departure are judged.  slack_minutes is the actual gap in
+    whole minutes, rounded toward negative infinity.
+    """
+    legs = _ordered_legs(spark, source, "actual_departure", "actual_arrival")
+    w = Window.partitionBy("ticket_no").orderBy("scheduled_departure", "flight_id")
+    seq = legs.select(
+        "ticket_no",
+        F.row_number().over(w).alias("leg_no"),
+        F.col("flight_id").alias("from_flight_id"),
+        F.lead("flight_id").over(w).alias("to_flight_id"),
+        "arrival_city",
+        F.lead("departure_city").over(w).alias("next_city"),
+        "actual_arrival",
+        F.lead("actual_departure").over(w).alias("next_departure"),
+    )
+    judged = seq.where(
+        F.col("to_flight_id").isNotNull()
+        & (F.col("arrival_city") == F.col("next_city"))
+        & F.col("actual_arrival").isNotNull()
+        & F.col("next_departure").isNotNull()
+    ).withColumn("slack_minutes", whole_minutes_between("next_departure", "actual_arrival"))
+    return judged.where(F.col("slack_minutes") < min_connection_minutes).select(
+        "ticket_no", F.col("leg_no").cast("int"), "from_flight_id", "to_flight_id", "slack_minutes"
+    )
+
+
 # Reference SQL (DuckDB dialect) for the reports above.
 _ORDERED = """
 legs AS (SELECT DISTINCT ticket_no, flight_id FROM ticket_flights),
@@ -137,3 +171,15 @@ SELECT passenger_id, trip_no, count(*)::BIGINT AS legs,
        timezone('UTC', arg_max(scheduled_arrival, (scheduled_departure, flight_id, ticket_no))) AS last_arrival
 FROM n GROUP BY 1, 2
 """
+
+MISCONNECTED_PASSENGERS_SQL = """
+WITH legs AS (SELECT DISTINCT ticket_no, flight_id FROM ticket_flights),
+flights AS (SELECT DISTINCT ON (flight_id) * FROM flights_v),
+o AS (SELECT l.ticket_no, f.*, row_number() OVER (PARTITION BY l.ticket_no ORDER BY f.scheduled_departure, f.flight_id) AS rn
+      FROM legs l JOIN flights f USING (flight_id)),
+p AS (SELECT a.ticket_no, a.rn::INT AS leg_no, a.flight_id AS from_flight_id, b.flight_id AS to_flight_id,
+             CAST(floor((epoch_us(b.actual_departure) - epoch_us(a.actual_arrival)) / 60000000.0) AS BIGINT) AS slack_minutes
+      FROM o a JOIN o b ON a.ticket_no = b.ticket_no AND b.rn = a.rn + 1
+      WHERE a.arrival_city = b.departure_city AND a.actual_arrival IS NOT NULL AND b.actual_departure IS NOT NULL)
+SELECT * FROM p WHERE slack_minutes < 30
+"""
