@@ -42,25 +42,28 @@ def random_lexicons(band: DataFrame) -> DataFrame:
     return band.select("term", F.explode(F.filter(F.sequence(F.lit(0), F.lit(LEXICONS - 1)), holds)).alias("lexicon"))
 
 
-def fingerprints(docs: DataFrame, lexicons: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def fingerprints(docs: DataFrame, lexicons: DataFrame, id_column: str = "doc_id", text_column: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, fingerprint``: for each lexicon with terms of the document, the hash of those terms.
 
     The terms are distinct and sorted before they are hashed.  An element holds the lexicon's number in its
     high half and the hash in its low half.  A document without any term in any lexicon has one element, the
     hash of its whole text, so equal texts always have equal fingerprints.  Null texts are empty.  Rows that
-    repeat an id and its text give one row.
+    repeat an id and its text give one row.  ``keep`` names other columns to return, from one of such rows.
     """
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    words = texts.select("doc_id", "text_hash", F.explode(terms(F.col("text"))).alias("term"))
+    text = F.coalesce(text_column, F.lit(""))
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"), F.struct(F.lit(0), *keep).alias("kept"))
+    # the empty term stands in a lexicon of its own, so that every document has a row and the texts are read once
+    words = texts.select("doc_id", "text_hash", "kept", F.explode(F.concat(F.array(F.lit("")), terms(F.col("text")))).alias("term"))
+    marker = docs.sparkSession.range(1).select(F.lit("").alias("term"), F.lit(LEXICONS).alias("lexicon"))
     # the lexicons' size is bounded, see medium_rare_terms
-    known = words.join(F.broadcast(lexicons), "term").groupBy("doc_id", "text_hash", "lexicon")
-    hashed = known.agg(F.hash(F.array_sort(F.collect_set(F.hash("term")))).alias("hash"))
-    packed = hashed.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list(_packed(F.col("lexicon"), F.col("hash")))).alias("fingerprint"))
-    all_texts = texts.select("doc_id", "text_hash").distinct().alias("a")
-    joined = all_texts.join(packed.alias("b"), F.expr("a.doc_id <=> b.doc_id AND a.text_hash = b.text_hash"), "left")
-    whole = F.array(_packed(F.lit(LEXICONS), F.hash("a.text_hash")))
-    return joined.select("a.doc_id", F.coalesce("b.fingerprint", whole).alias("fingerprint"))
+    known = words.join(F.broadcast(lexicons.unionByName(marker)), "term").groupBy("doc_id", "text_hash", "lexicon")
+    is_marker = F.col("lexicon") == LEXICONS
+    hashed = known.agg(F.hash(F.array_sort(F.collect_set(F.hash("term")))).alias("hash"), F.first(F.when(is_marker, F.col("kept")), True).alias("kept"))
+    element = F.when(~is_marker, _packed(F.col("lexicon"), F.col("hash")))
+    packed = hashed.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list(element)).alias("elements"), F.first("kept", True).alias("kept"))
+    whole = F.array(_packed(F.lit(LEXICONS), F.hash("text_hash")))
+    fingerprint = F.when(F.size("elements") > 0, F.col("elements")).otherwise(whole)
+    return packed.select("doc_id", fingerprint.alias("fingerprint"), *[F.col("kept")[name].alias(name) for name in keep])
 
 
 def _packed(lexicon: Column, value: Column) -> Column:
