@@ -64,7 +64,8 @@ def without_spread_lines(docs: DataFrame, least_sites: int = LEAST_SITES, id_col
     removals = removals.select(F.col("doc_id").alias("removal_id"), F.col("places").alias("removal_places"))
     kept = F.filter(_lines(docs[text_column]), lambda line, place: ~F.array_contains("removal_places", place))
     text = F.when(F.col("removal_places").isNull(), docs[text_column]).otherwise(F.array_join(kept, "\n"))
-    joined = docs.join(removals, docs[id_column] == removals["removal_id"], "left")
+    # a merge join at every size: the list grows with the corpus
+    joined = docs.join(removals.hint("merge"), docs[id_column] == removals["removal_id"], "left")
     return joined.select(*[text.alias(c) if c == text_column else docs[c] for c in docs.columns])
 
 
