@@ -24,12 +24,12 @@ def terms(text: Column) -> Column:
 
 
 def medium_rare_terms(docs: DataFrame, text_column: str = "text", rarest: float = RAREST, most_common: float = MOST_COMMON) -> DataFrame:
-    """The terms whose share of documents lies in the band, which is a band of inverse document frequency.
+    """The 64-bit hashes of terms whose share of documents lies in the band, a band of inverse document frequency.
 
     There are at most (mean distinct terms of a document) / ``rarest`` of them, however large the corpus.
     """
     words = docs.select(F.explode(F.array_distinct(terms(F.col(text_column)))).alias("term"))
-    counted = words.where("term <> ''").groupBy("term").agg(F.count("*").alias("documents"))
+    counted = words.where("term <> ''").select(F.xxhash64("term").alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
     total = docs.select(F.count("*").alias("total"))
     low, high = (total.select(F.col("total") * share).scalar() for share in (rarest, most_common))
     return counted.where((F.col("documents") >= low) & (F.col("documents") <= high)).select("term")
@@ -45,37 +45,48 @@ def random_lexicons(band: DataFrame) -> DataFrame:
 def fingerprints(docs: DataFrame, lexicons: DataFrame, id_column: str = "doc_id", text_column: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, fingerprint``: for each lexicon with terms of the document, the hash of those terms.
 
-    The terms are distinct and sorted before they are hashed.  An element holds the lexicon's number in its
-    high half and the hash in its low half.  A document without any term in any lexicon has one element, the
+    The terms are distinct and sorted before they are hashed.  An element holds the lexicon's number and
+    27 bits of the hash.  A document without any term in any lexicon has one element, the
     hash of its whole text, so equal texts always have equal fingerprints.  Null texts are empty.  Rows that
     repeat an id and its text give one row.  ``keep`` names other columns to return, from one of such rows.
     """
     text = F.coalesce(text_column, F.lit(""))
     texts = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"), F.struct(F.lit(0), *keep).alias("kept"))
     # the empty term stands in a lexicon of its own, so that every document has a row and the texts are read once
-    words = texts.select("doc_id", "text_hash", "kept", F.explode(F.concat(F.array(F.lit("")), terms(F.col("text")))).alias("term"))
-    marker = docs.sparkSession.range(1).select(F.lit("").alias("term"), F.lit(LEXICONS).alias("lexicon"))
+    words = texts.select("doc_id", "text_hash", "kept", F.explode(F.concat(F.array(F.lit("")), terms(F.col("text")))).alias("word"))
+    words = words.select("doc_id", "text_hash", "kept", F.xxhash64("word").alias("term"))
+    marker = docs.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("term"), F.lit(LEXICONS).alias("lexicon"))
     # the lexicons' size is bounded, see medium_rare_terms
-    known = words.join(F.broadcast(lexicons.unionByName(marker)), "term").groupBy("doc_id", "text_hash", "lexicon")
+    known = words.join(F.broadcast(lexicons.unionByName(marker)), "term")
     is_marker = F.col("lexicon") == LEXICONS
-    hashed = known.agg(F.hash(F.array_sort(F.collect_set(F.hash("term")))).alias("hash"), F.first(F.when(is_marker, F.col("kept")), True).alias("kept"))
+    found = known.groupBy("doc_id", "text_hash").agg(
+        F.collect_set(_packed(F.col("lexicon"), F.hash("term"))).alias("terms"), F.first(F.when(is_marker, F.col("kept")), True).alias("kept")
+    )
+    # what follows stays in the document's partition
+    of_lexicon = found.select("doc_id", "text_hash", "kept", F.explode("terms").alias("term")).groupBy("doc_id", "text_hash", _lexicon(F.col("term")).alias("lexicon"))
+    hashed = of_lexicon.agg(F.hash(F.array_sort(F.collect_list("term"))).alias("hash"), F.first("kept").alias("kept"))
     element = F.when(~is_marker, _packed(F.col("lexicon"), F.col("hash")))
-    packed = hashed.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list(element)).alias("elements"), F.first("kept", True).alias("kept"))
+    packed = hashed.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list(element)).alias("elements"), F.first("kept").alias("kept"))
     whole = F.array(_packed(F.lit(LEXICONS), F.hash("text_hash")))
     fingerprint = F.when(F.size("elements") > 0, F.col("elements")).otherwise(whole)
     return packed.select("doc_id", fingerprint.alias("fingerprint"), *[F.col("kept")[name].alias(name) for name in keep])
 
 
 def _packed(lexicon: Column, value: Column) -> Column:
-    return F.shiftleft(lexicon.cast("long"), 32).bitwiseOR(value.cast("long").bitwiseAND(0xFFFFFFFF))
+    """The lexicon's number in the upper 5 bits, and 27 bits of the hash."""
+    return F.shiftleft(lexicon, 27).bitwiseOR(value.bitwiseAND((1 << 27) - 1))
+
+
+def _lexicon(element: Column) -> Column:
+    return F.shiftrightunsigned(element, 27)
 
 
 def as_text(fingerprint: Column) -> Column:
     """A fingerprint as hexadecimal numbers, one per lexicon."""
-    return F.array_join(F.transform(fingerprint, F.hex), " ")
+    return F.array_join(F.transform(fingerprint, lambda x: F.hex(x.cast("long").bitwiseAND(0xFFFFFFFF))), " ")
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal hashes among the lexicons in which either document has a term; 1 for equal fingerprints."""
-    numbers = lambda fingerprint: F.transform(fingerprint, lambda x: F.shiftright(x, 32))
+    numbers = lambda fingerprint: F.transform(fingerprint, lambda x: _lexicon(x))
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(numbers(a), numbers(b)))
