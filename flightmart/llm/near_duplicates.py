@@ -122,8 +122,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     signed = sets.select("set_id", F.explode("signatures").alias("signature"))
     shared = signed.groupBy("signature").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last")).where("pivot < last")
     near = signed.join(shared.select("signature", "pivot"), "signature").where("set_id > pivot")
-    regions = connected_components(near.select(F.col("set_id").alias("src"), F.col("pivot").alias("dst")).distinct())
-    regions = stored(regions.select(F.col("node").alias("doc_id"), F.col("component").alias("region")), "near_duplicates")
+    regions = stored(_regions(stored(near.select("set_id", "pivot").distinct(), "near_duplicates")), "near_duplicates")
 
     def join(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.drop_duplicates("doc_id").sort_values("doc_id")
@@ -132,13 +131,29 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
         ids = frame["doc_id"].to_numpy()
         return pd.DataFrame({"set_id": ids, "linked_id": ids[linked_regions(sets, percent)]})
 
-    linked = texts.join(regions, "doc_id").groupBy("region").applyInPandas(join, "set_id long, linked_id long")
+    # a merge join at every size: the regions grow with the corpus
+    linked = texts.join(regions.hint("merge"), "doc_id").groupBy("region").applyInPandas(join, "set_id long, linked_id long")
     groups = sets.select("set_hash", "set_id").join(linked, "set_id", "left").select("set_hash", F.coalesce("linked_id", "set_id").alias("group_id"))
     groups = stored(groups, "near_duplicates")
     joined = sketches.select("doc_id", "n_shingles", "set_hash").join(groups, "set_hash", "left")
     return joined.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("group_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def _regions(near: DataFrame) -> DataFrame:
+    """``doc_id, region``: what pairs of ``set_id`` and smaller ``pivot`` connect.
+
+    Every set first moves to its smallest pivot.  That leaves few pairs of a large group for the search for
+    components.
+    """
+    moved = near.groupBy("set_id").agg(F.min("pivot").alias("place"))
+    roots = near.select(F.col("pivot").alias("set_id")).distinct().join(moved, "set_id", "left_anti")
+    moved = stored(moved.unionByName(roots.withColumn("place", F.col("set_id"))), "near_duplicates")
+    of_pivot = moved.select(F.col("set_id").alias("pivot"), F.col("place").alias("dst"))
+    edges = near.join(moved, "set_id").join(of_pivot, "pivot").select(F.col("place").alias("src"), "dst").where("src <> dst").distinct()
+    components = connected_components(edges).select(F.col("node").alias("place"), "component")
+    return moved.join(components, "place", "left").select(F.col("set_id").alias("doc_id"), F.coalesce("component", "place").alias("region"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups among all documents of the folder that share 90 % of their three-word shingles."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), percent=90, shingle_words=3)
