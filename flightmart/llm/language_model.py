@@ -107,15 +107,20 @@ class RecurrentNet:
             later = (d * update + d_kept @ self.weights["state"].T) * (words[t] != END)[:, None]
         return found, state
 
-    def train(self, stream: np.ndarray, epochs: int = 3, rate: float = 0.01) -> None:
-        """Truncated backpropagation: windows follow each other in every lane and hand on their last state."""
+    def train(self, stream: np.ndarray, epochs: int = 2, least_steps: int = 800, rate: float = 0.01) -> None:
+        """Truncated backpropagation: windows follow each other in every lane and hand on their last state.
+
+        A short stream is repeated until there were ``least_steps`` windows.
+        """
         length = (len(stream) - 1) // LANES
         if length < 1:
             return
         lanes = np.stack([stream[i * length : (i + 1) * length + 1] for i in range(LANES)], axis=1)
+        windows = -(-length // WINDOW)
+        epochs = max(epochs, -(-least_steps // windows))
         mean = {k: np.zeros_like(w) for k, w in self.weights.items()}
         square, n = {k: np.zeros_like(w) for k, w in self.weights.items()}, 0
-        for epoch in range(epochs):
+        for _ in range(epochs):
             state = np.zeros((LANES, HIDDEN), np.float32)
             for start in range(0, length, WINDOW):
                 found, state = self.gradients(lanes[start : start + WINDOW + 1], state)
@@ -124,7 +129,7 @@ class RecurrentNet:
                     g = np.clip(g / LANES, -1, 1)
                     mean[k] += 0.1 * (g - mean[k])
                     square[k] += 0.01 * (g * g - square[k])
-                    self.weights[k] -= rate / (1 + epoch) * (mean[k] / (1 - 0.9**n)) / (np.sqrt(square[k] / (1 - 0.99**n)) + 1e-6)
+                    self.weights[k] -= rate * (1 - n / (epochs * windows + 1)) * (mean[k] / (1 - 0.9**n)) / (np.sqrt(square[k] / (1 - 0.99**n)) + 1e-6)
 
     def text_scores(self, words: np.ndarray, begins: np.ndarray) -> np.ndarray:
         """Log-probability of whole texts; each ends with ``END``, and its state is carried from start to end."""
