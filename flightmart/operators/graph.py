@@ -29,7 +29,7 @@ def city_edges(routes: DataFrame) -> DataFrame:
     )
 
 
-def shortest_hops(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def shortest_hops(edges: DataFrame) -> DataFrame:
     """(src, dst, hops): length of the shortest directed path for every reachable pair.
 
     Breadth-first expansion from all sources at once: the frontier of the
@@ -41,7 +41,7 @@ def shortest_hops(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     reached = _cut(edges.select("src", "dst", F.lit(1).alias("hops")))
     frontier = reached
     hops = 1
-    while hops < max_rounds:
+    while True:
         step = (
             frontier.select("src", F.col("dst").alias("via"))
             .join(edges.select(F.col("src").alias("via"), F.col("dst")), "via")
@@ -83,7 +83,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_rounds: int = 10_000, check_every: int = 10
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, check_every: int = 10
 ) -> DataFrame:
     """(node, rank): stationary random-walk score with uniform teleport and dangling mass spread evenly.
 
@@ -108,9 +108,8 @@ def page_rank(
     weighted = _cut(edges.join(out_deg, "src").select("src", "dst", (F.lit(damping) / F.col("out_deg")).alias("w")))
     nodes = _cut(nodes)
     z = nodes.select("node", F.lit(1.0).alias("z"))
-    rounds = 0
     last_change = last_ratio = None
-    while rounds < max_rounds:
+    while True:
         previous = z
         for _ in range(check_every):
             # Contributions along edges plus a zero for every node, summed in
@@ -123,7 +122,6 @@ def page_rank(
                 .groupBy("node")
                 .agg((F.lit(1.0) + F.sum("share")).alias("z"))
             )
-            rounds += 1
         z = _cut(z)
         change = (
             z.join(previous.select("node", F.col("z").alias("before")), "node")

@@ -20,9 +20,9 @@ from flightmart.sources.tables import SCHEMAS, TableSource, as_source, schema_of
 
 def slice_predicates(column: str, lower: int, upper: int, slices: int) -> list[str]:
     """SQL predicates that split ``column`` into ``slices`` disjoint, covering ranges."""
-    if slices <= 1 or upper <= lower:
-        return ["1 = 1"]
     slices = min(slices, upper - lower)
+    if slices <= 1:
+        return ["1 = 1"]
     step = (upper - lower) / slices
     bounds = [lower + int(round(step * i)) for i in range(1, slices)]
     preds = [f"{column} < {bounds[0]} OR {column} IS NULL"]

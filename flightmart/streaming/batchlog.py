@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,9 +53,8 @@ class BatchLog:
             self._write(rows, batch_id, self.path)
 
     def _latest_snapshot(self, spark: SparkSession, before_batch: int | None) -> int | None:
-        try:
-            markers = spark.read.parquet(self._markers)
-        except Exception:
+        markers = _read_if_written(spark, self._markers)
+        if markers is None:
             return None
         if before_batch is not None:
             markers = markers.where(F.col("batch_id") < before_batch)
@@ -62,9 +62,8 @@ class BatchLog:
 
     def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame | None:
         """Logged rows from the latest snapshot on (optionally only batches before ``before_batch``); None when empty."""
-        try:
-            df = spark.read.parquet(self.path)
-        except Exception:
+        df = _read_if_written(spark, self.path)
+        if df is None:
             return None
         start = self._latest_snapshot(spark, before_batch)
         if start is not None:
@@ -72,3 +71,13 @@ class BatchLog:
         if before_batch is not None:
             df = df.where(F.col("batch_id") < before_batch)
         return df
+
+
+def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows under ``path``, or None when no batch has written any; every other error fails the batch."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

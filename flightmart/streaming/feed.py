@@ -25,7 +25,7 @@ processing-time trigger instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions.utc import utc_hour_start, whole_minutes_between
@@ -225,10 +225,12 @@ def delayed_departure_alerts(
             F.min(key).alias("first_key"), F.min_by("actual_departure", key).alias("actual_departure")
         )
         firsts.write(first, batch_id, fold=_earliest)
+        # an earlier batch may hold an earlier message of the same flight
+        known = _earliest(firsts.read(spark, before_batch=batch_id + 1).drop("batch_id")).join(first.select("flight_id"), "flight_id", "left_semi")
         delayed = (
-            first.join(flights, "flight_id")
+            known.join(flights, "flight_id")
             .withColumn("delay_minutes", whole_minutes_between("actual_departure", "scheduled_departure"))
-            .where(F.col("delay_minutes") > late_after_minutes)
+            .where(_later_than(late_after_minutes))
             .select("flight_id", "flight_no", "departure_city", "delay_minutes")
         )
         done = emitted.read(spark, before_batch=batch_id)
@@ -245,12 +247,17 @@ def delayed_departure_alerts(
     settled = (
         logged.join(flights, "flight_id")
         .withColumn("delay_minutes", whole_minutes_between("actual_departure", "scheduled_departure"))
-        .where(F.col("delay_minutes") > late_after_minutes)
+        .where(_later_than(late_after_minutes))
         .select("flight_id", "flight_no", "departure_city", "delay_minutes")
     )
     return replace_table(settled, table)
 
 
+def _later_than(minutes: int) -> Column:
+    """Whether a flight left more than so many minutes late, to the microsecond."""
+    return F.unix_micros("actual_departure") - F.unix_micros("scheduled_departure") > minutes * 60_000_000
+
+
 def _earliest(firsts: DataFrame) -> DataFrame:
     """Fold logged first-departure rows: the earliest message per flight by event key."""
     return firsts.groupBy("flight_id").agg(
@@ -272,6 +279,7 @@ first AS (SELECT flight_id, arg_min(actual_departure, (updated_at, update_id)) A
 f AS (SELECT DISTINCT ON (flight_id) * FROM flights_v),
 d AS (SELECT f.flight_id, f.flight_no, f.departure_city,
              CAST(floor((epoch_us(first.dep) - epoch_us(f.scheduled_departure)) / 60000000.0) AS BIGINT) AS delay_minutes
-      FROM first JOIN f USING (flight_id))
-SELECT * FROM d WHERE delay_minutes > 60
+      FROM first JOIN f USING (flight_id)
+      WHERE epoch_us(first.dep) - epoch_us(f.scheduled_departure) > 3600000000)
+SELECT * FROM d
 """
