@@ -58,6 +58,40 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def parts_with_rare_shingles(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """A number for each of some sets; linked sets have the same one.
+
+    With shingles in one order for all, linked sets have one in common among the first of either, where the first
+    are as many as a linked set may lack, and one more.  The rarest come first, so a passage that many documents
+    share does not hold their sets together.
+    """
+    sizes = np.array([len(s) for s in sets])
+    numbers, n = np.unique(np.concatenate(sets), return_counts=True)
+    rank = np.empty(len(n), np.int64)
+    rank[np.argsort(n, kind="stable")] = np.arange(len(n))
+    first = sizes - -(-percent * sizes // 100) + 1
+    rare = np.concatenate([np.partition(rank[np.searchsorted(numbers, s)], k - 1)[:k] for s, k in zip(sets, first)])
+    owner = np.repeat(np.arange(len(sets)), first)
+    order = np.argsort(rare, kind="stable")
+    owner, (_, starts, shingle) = owner[order], np.unique(rare[order], return_index=True, return_inverse=True)
+    part, before = np.arange(len(sets)), None
+    while before is None or (part != before).any():
+        before = part.copy()
+        np.minimum.at(part, owner, np.minimum.reduceat(part[owner], starts)[shingle])
+        part = part[part]
+    return part
+
+
+def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each of some sets, the position of the first set it is linked to: a region is divided, then its parts are joined."""
+    part, linked = parts_with_rare_shingles(sets, percent), np.arange(len(sets))
+    order = np.argsort(part, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+        if len(own) > 1:
+            linked[own] = own[linked_regions([sets[i] for i in own], percent)]
+    return linked
+
+
 def linked_regions(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each of some sets, the position of the first set it is linked to, directly or through others.
 
@@ -118,8 +152,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
 
     sketches = stored(texts.mapInArrow(sketch, SKETCH), "near_duplicates")
     with_words = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = stored(with_words.groupBy("set_hash").agg(F.min("doc_id").alias("set_id"), F.first("signatures").alias("signatures")), "near_duplicates")
-    signed = sets.select("set_id", F.explode("signatures").alias("signature"))
+    sets = with_words.groupBy("set_hash").agg(F.min("doc_id").alias("set_id"), F.first("signatures").alias("signatures"))
+    # dealt once for both the search for pivots and the join with them
+    signed = sets.select("set_id", F.explode("signatures").alias("signature")).repartition("signature")
     shared = signed.groupBy("signature").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last")).where("pivot < last")
     near = signed.join(shared.select("signature", "pivot"), "signature").where("set_id > pivot")
     regions = stored(_regions(stored(near.select("set_id", "pivot").distinct(), "near_duplicates")), "near_duplicates")
@@ -129,11 +164,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
         column = pa.array(frame["text"], pa.string())
         sets = [shingle_set(words[a:b], shingle_words) for _, _, words, begins in hashed_words(column) for a, b in zip(begins, begins[1:])]
         ids = frame["doc_id"].to_numpy()
-        return pd.DataFrame({"set_id": ids, "linked_id": ids[linked_regions(sets, percent)]})
+        return pd.DataFrame({"set_id": ids, "linked_id": ids[linked_sets(sets, percent)]})
 
     # a merge join at every size: the regions grow with the corpus
     linked = texts.join(regions.hint("merge"), "doc_id").groupBy("region").applyInPandas(join, "set_id long, linked_id long")
-    groups = sets.select("set_hash", "set_id").join(linked, "set_id", "left").select("set_hash", F.coalesce("linked_id", "set_id").alias("group_id"))
+    set_ids = with_words.groupBy("set_hash").agg(F.min("doc_id").alias("set_id"))
+    groups = set_ids.join(linked, "set_id", "left").select("set_hash", F.coalesce("linked_id", "set_id").alias("group_id"))
     groups = stored(groups, "near_duplicates")
     joined = sketches.select("doc_id", "n_shingles", "set_hash").join(groups, "set_hash", "left")
     return joined.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("group_id")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -92,6 +92,16 @@ def test_near_duplicates_equal_all_pairs(docs, empty, rows, percent, length):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {d: (len(sets[d]), group[d]) for d in sets}
 
 
+def test_shared_passage_does_not_hold_sets_together():
+    rng = np.random.default_rng(2)
+    own = lambda n: np.unique(rng.integers(0, 1 << 62, n, np.uint64))
+    passage, text = own(40), own(200)
+    sets = [np.union1d(own(160), passage) for _ in range(50)] + [text, text[:170], text[:150]]
+    part = near_duplicates.parts_with_rare_shingles(sets, 80)
+    assert len(set(part[:50])) == 50 and part[50] == part[51]
+    assert near_duplicates.linked_sets(sets, 80).tolist() == [*range(50), 50, 50, 50]
+
+
 def test_packed_pieces_rebuild_every_text(docs, rows):
     packed = packing.pack_pieces(packing.token_pieces(docs)).toPandas()
     tokenizer = packing.encoder(packing.default_tokenizer())
