@@ -150,9 +150,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
                 columns = [batch.column(0).slice(first, last - first), pa.array([len(s) for s in sets], pa.int64()), pa.array(hashes, pa.binary()), values]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_hash", "signatures"])
 
-    sketches = stored(texts.mapInArrow(sketch, SKETCH), "near_duplicates")
-    with_words = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = with_words.groupBy("set_hash").agg(F.min("doc_id").alias("set_id"), F.first("signatures").alias("signatures"))
+    # signatures take more room than the texts, so they are made again where they are needed and not stored
+    with_signatures, has_words = texts.mapInArrow(sketch, SKETCH), "n_shingles > 0 AND doc_id IS NOT NULL"
+    sketches = stored(with_signatures.drop("signatures"), "near_duplicates")
+    sets = with_signatures.where(has_words).groupBy("set_hash").agg(F.min("doc_id").alias("set_id"), F.first("signatures").alias("signatures"))
     # dealt once for both the search for pivots and the join with them
     signed = sets.select("set_id", F.explode("signatures").alias("signature")).repartition("signature")
     shared = signed.groupBy("signature").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last")).where("pivot < last")
@@ -168,7 +169,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
 
     # a merge join at every size: the regions grow with the corpus
     linked = texts.join(regions.hint("merge"), "doc_id").groupBy("region").applyInPandas(join, "set_id long, linked_id long")
-    set_ids = with_words.groupBy("set_hash").agg(F.min("doc_id").alias("set_id"))
+    set_ids = sketches.where(has_words).groupBy("set_hash").agg(F.min("doc_id").alias("set_id"))
     groups = set_ids.join(linked, "set_id", "left").select("set_hash", F.coalesce("linked_id", "set_id").alias("group_id"))
     groups = stored(groups, "near_duplicates")
     joined = sketches.select("doc_id", "n_shingles", "set_hash").join(groups, "set_hash", "left")
