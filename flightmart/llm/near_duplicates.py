@@ -8,17 +8,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightmart.llm.storage import stored
 from flightmart.llm.words import hashed_words, mixed
 from flightmart.operators.graph import connected_components
 
-SKETCH = "doc_id long, n_shingles long, set_hash binary, signatures array<long>"
-
-#: Sizes of one class differ by this factor at most.
-CLASS_RATIO = 1.5
+SKETCH = "doc_id long, n_shingles long, set_hash binary, sample array<long>, spare long"
 
 
 def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
@@ -31,31 +28,20 @@ def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
     return np.unique(mixed(total + np.uint64(width)))
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Numbers of which two sets with at least ``percent`` % of their union in common share one.
+def spare_shingles(size: int, percent: int) -> int:
+    """How many more shingles than it needs a set of this size has in its sample."""
+    return max(0, min(size * (100 - percent) // 100, -(-percent * size // 100) - 1))
+
+
+def sampled(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The smallest shingles of a set, and how many of them may be left out, the most frequent first.
 
-    Such sets differ by at most ``most`` shingles.  A hash deals all shingles into more than ``most`` segments, so
-    one segment at least is the same in both, and its content is a signature.  Segments count that are not empty;
-    a set with no more than ``most`` of them, which chance hardly makes, has a signature in common with all of
-    its kind.  The number of segments depends on the size, so sizes are classed, and a set near the upper end of
-    its class also has the signatures of the next.
+    Two sets with at least ``percent`` % of their union in common share more of their samples than the smaller one
+    has to spare.  With shingles in one order of frequency for all, the rarest that both samples hold therefore
+    stays in both when each leaves out as many as the smallest set it may be linked to has to spare.
     """
-    size, low, found = len(shingles), 1, []
-    while low <= size * 100 // percent:
-        high = int(low * CLASS_RATIO) + 1
-        if size < high:
-            most = 2 * (high - 1) * (100 - percent) // (100 + percent)
-            if most:
-                count = (most + 1) * 6 // 5 + 1
-                segment = (shingles >> np.uint64(20)) % np.uint64(count)
-                order = np.argsort(segment, kind="stable")
-                segment, starts = np.unique(segment[order], return_index=True)
-                contents = np.add.reduceat(mixed(shingles[order]), starts)
-                found.append(mixed(contents + mixed(segment + np.uint64(low << 20))))
-                if len(segment) <= most:
-                    found.append(mixed(np.array([low], np.uint64)))
-        low = high
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+    least = -(-percent * len(shingles) // 100)
+    return shingles[: len(shingles) - least + 1 + spare_shingles(len(shingles), percent)], spare_shingles(least, percent)
 
 
 def parts_with_rare_shingles(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -134,8 +120,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
 
     Two documents are linked when their sets of shingles share at least ``percent`` % of their union.  Documents
     without words are linked to nothing.  Every link counts: documents with equal sets are joined by the set's
-    hash, sets that may be linked meet through a signature, and each region that signatures connect is joined
-    exactly.  Rows that repeat an id have one row each, in one group.  Null texts are empty.
+    hash, sets that may be linked meet through a rare shingle, and each region that rare shingles connect is
+    joined exactly.  Rows that repeat an id have one row each, in one group.  Null texts are empty.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
 
@@ -144,21 +130,26 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
             for first, last, words, begins in hashed_words(batch.column(1)):
                 sets = [shingle_set(words[a:b], shingle_words) for a, b in zip(begins, begins[1:])]
                 hashes = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-                signed = [signatures(s, percent) for s in sets]
-                offsets = pa.array(np.cumsum([0, *map(len, signed)]), pa.int32())
-                values = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(signed).view(np.int64)))
-                columns = [batch.column(0).slice(first, last - first), pa.array([len(s) for s in sets], pa.int64()), pa.array(hashes, pa.binary()), values]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_hash", "signatures"])
-
-    # signatures take more room than the texts, so they are made again where they are needed and not stored
-    with_signatures, has_words = texts.mapInArrow(sketch, SKETCH), "n_shingles > 0 AND doc_id IS NOT NULL"
-    sketches = stored(with_signatures.drop("signatures"), "near_duplicates")
-    sets = with_signatures.where(has_words).groupBy("set_hash").agg(F.min("doc_id").alias("set_id"), F.first("signatures").alias("signatures"))
-    # dealt once for both the search for pivots and the join with them
-    signed = sets.select("set_id", F.explode("signatures").alias("signature")).repartition("signature")
-    shared = signed.groupBy("signature").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last")).where("pivot < last")
-    near = signed.join(shared.select("signature", "pivot"), "signature").where("set_id > pivot")
-    regions = stored(_regions(stored(near.select("set_id", "pivot").distinct(), "near_duplicates")), "near_duplicates")
+                samples, spare = zip(*(sampled(s, percent) for s in sets))
+                offsets = pa.array(np.cumsum([0, *map(len, samples)]), pa.int32())
+                values = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(samples).view(np.int64)))
+                sizes = pa.array([len(s) for s in sets], pa.int64())
+                columns = [batch.column(0).slice(first, last - first), sizes, pa.array(hashes, pa.binary()), values, pa.array(spare, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_hash", "sample", "spare"])
+
+    # samples take much room, so they are made again where they are needed and not stored
+    with_samples, has_words = texts.mapInArrow(sketch, SKETCH), "n_shingles > 0 AND doc_id IS NOT NULL"
+    sketches = stored(with_samples.drop("sample", "spare"), "near_duplicates")
+    sets = with_samples.where(has_words).groupBy("set_hash").agg(F.min("doc_id").alias("set_id"), F.first("sample").alias("sample"), F.first("spare").alias("spare"))
+    # dealt once for both the counts and the join with them
+    samples = sets.select("set_id", "spare", F.explode("sample").alias("shingle")).repartition("shingle")
+    shared = samples.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    most_frequent = Window.partitionBy("set_id").orderBy(F.desc("n"), "shingle")
+    rare = samples.join(shared, "shingle").withColumn("place", F.row_number().over(most_frequent)).where("place > spare")
+    rare = stored(rare.select("set_id", "shingle"), "near_duplicates")
+    near = rare.join(rare.groupBy("shingle").agg(F.min("set_id").alias("pivot")), "shingle").where("set_id > pivot")
+    near = stored(near.select("set_id", "pivot").distinct(), "near_duplicates")
+    regions = stored(_regions(near), "near_duplicates")
 
     def join(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.drop_duplicates("doc_id").sort_values("doc_id")

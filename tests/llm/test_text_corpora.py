@@ -102,6 +102,24 @@ def test_shared_passage_does_not_hold_sets_together():
     assert near_duplicates.linked_sets(sets, 80).tolist() == [*range(50), 50, 50, 50]
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90, 100])
+def test_linked_sets_keep_a_shingle_in_common(percent):
+    rng = np.random.default_rng(percent)
+    for size in [1, 2, 5, 9, 10, 40, 300]:
+        for _ in range(50):
+            numbers = rng.permutation(2 * size + 2).astype(np.uint64)
+            common = rng.integers(-(-percent * size // 100), size + 1)
+            rest = common * 100 // percent - common
+            cut = common + rng.integers(0, rest + 1)
+            a, b = np.sort(numbers[:cut]), np.sort(np.concatenate([numbers[:common], numbers[cut : common + rest]]))
+            frequency = dict(zip(numbers, rng.permutation(len(numbers))))
+            kept = []
+            for shingles in (a, b):
+                sample, spare = near_duplicates.sampled(shingles, percent)
+                kept.append(set(sorted(sample, key=frequency.get)[: len(sample) - spare]))
+            assert kept[0] & kept[1]
+
+
 def test_packed_pieces_rebuild_every_text(docs, rows):
     packed = packing.pack_pieces(packing.token_pieces(docs)).toPandas()
     tokenizer = packing.encoder(packing.default_tokenizer())
