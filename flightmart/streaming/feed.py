@@ -36,7 +36,8 @@ from flightmart.sources.tables import TableSource, as_source, read_table, schema
 from flightmart.sources.warehouse import replace_table
 from flightmart.streaming.batchlog import BatchLog
 
-FEED_FILES = "flight_updates.parquet"
+# The brackets make it a pattern: a stream takes a single file only as the match of one.
+FEED_FILES = "flight_updates[.]parquet"
 
 
 def status_feed(
@@ -45,11 +46,11 @@ def status_feed(
     file_pattern: str = FEED_FILES,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The status feed as a stream: Parquet files matching ``file_pattern`` in ``folder``."""
-    reader = spark.readStream.schema(schema_of("flight_updates")).option("pathGlobFilter", file_pattern)
+    """The status feed as a stream: what matches ``file_pattern`` in ``folder``, Parquet files or folders of them."""
+    reader = spark.readStream.schema(schema_of("flight_updates"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_pattern}")
 
 
 def _feed_folder(source: "TableSource | str") -> str:

@@ -171,3 +171,13 @@ def test_watermark_drops_messages_for_closed_hours(spark, tmp_path):
                                             max_files_per_trigger=1).collect()
     hours = {(r.hour_start.replace(tzinfo=None) if r.hour_start.tzinfo else r.hour_start): r.departures for r in got}
     assert hours == {dt.datetime(2016, 9, 1, 10): 1, dt.datetime(2016, 9, 1, 14): 1, dt.datetime(2016, 9, 1, 16): 1}
+
+
+def test_feed_may_be_a_folder_of_part_files(spark, data_dir):
+    folder, _ = _staged_feed(data_dir, 1)
+    dataset = f"{folder}/flight_updates.parquet"
+    spark.read.parquet(f"{data_dir}/sf0.001/flight_updates.parquet").repartition(3).write.parquet(dataset)
+    for job in (feed.hourly_departures_stream, feed.delayed_departure_alerts, feed.flight_updates_stream_merge):
+        got = job(spark, folder, table="t_from_parts").collect()
+        assert got
+        assert_same_bag(got, job(spark, f"{data_dir}/sf0.001", table="t_from_file").collect())
