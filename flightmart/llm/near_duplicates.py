@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,9 @@ from flightmart.operators.graph import connected_components
 
 SKETCH = "doc_id long, n_shingles long, set_hash binary, sample array<long>, spare long"
 
+#: One task joins at most about so many sets and shingles; larger regions are joined by many tasks.
+MOST_SETS, MOST_SHINGLES = 256, 1 << 22
+
 
 def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
     """Sorted distinct hashes of ``length`` successive words; fewer words make one shingle, none make none."""
@@ -121,7 +125,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     Two documents are linked when their sets of shingles share at least ``percent`` % of their union.  Documents
     without words are linked to nothing.  Every link counts: documents with equal sets are joined by the set's
     hash, sets that may be linked meet through a rare shingle, and each region that rare shingles connect is
-    joined exactly.  Rows that repeat an id have one row each, in one group.  Null texts are empty.
+    joined exactly, a large one by many tasks.  Rows that repeat an id have one row each, in one group.  Null texts are empty.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
 
@@ -147,9 +151,23 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     most_frequent = Window.partitionBy("set_id").orderBy(F.desc("n"), "shingle")
     rare = samples.join(shared, "shingle").withColumn("place", F.row_number().over(most_frequent)).where("place > spare")
     rare = stored(rare.select("set_id", "shingle"), "near_duplicates")
-    near = rare.join(rare.groupBy("shingle").agg(F.min("set_id").alias("pivot")), "shingle").where("set_id > pivot")
-    near = stored(near.select("set_id", "pivot").distinct(), "near_duplicates")
-    regions = stored(_regions(near), "near_duplicates")
+    sizes = sketches.where(has_words).groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    small, large = _by_size(_regions(rare).join(sizes, "doc_id"))
+
+    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, words, begins in hashed_words(batch.column(1)):
+                sets = [shingle_set(words[a:b], shingle_words) for a, b in zip(begins, begins[1:])]
+                values = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), values], ["doc_id", "shingles"])
+
+    by_pivots = None
+    if not large.isEmpty():
+        whole = texts.join(large.select("doc_id"), "doc_id").select("doc_id", "text").mapInArrow(whole_sets, "doc_id long, shingles array<long>")
+        whole = stored(whole.dropDuplicates(["doc_id"]), "near_duplicates")
+        parts, large = _by_size(_regions(_rarest(whole, percent)).join(sizes, "doc_id"))
+        small = small.unionByName(parts)
+        by_pivots = _linked_by_pivots(whole, large, percent)
 
     def join(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.drop_duplicates("doc_id").sort_values("doc_id")
@@ -159,7 +177,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
         return pd.DataFrame({"set_id": ids, "linked_id": ids[linked_sets(sets, percent)]})
 
     # a merge join at every size: the regions grow with the corpus
-    linked = texts.join(regions.hint("merge"), "doc_id").groupBy("region").applyInPandas(join, "set_id long, linked_id long")
+    linked = texts.join(small.hint("merge"), "doc_id").groupBy("region").applyInPandas(join, "set_id long, linked_id long")
+    linked = linked.unionByName(by_pivots) if by_pivots else linked
     set_ids = sketches.where(has_words).groupBy("set_hash").agg(F.min("doc_id").alias("set_id"))
     groups = set_ids.join(linked, "set_id", "left").select("set_hash", F.coalesce("linked_id", "set_id").alias("group_id"))
     groups = stored(groups, "near_duplicates")
@@ -167,12 +186,85 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     return joined.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("group_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _regions(near: DataFrame) -> DataFrame:
-    """``doc_id, region``: what pairs of ``set_id`` and smaller ``pivot`` connect.
+def _by_size(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, region, n_shingles`` of the regions that one task can join, and of the others."""
+    regions = stored(regions, "near_duplicates")
+    is_large = (F.count("*") > MOST_SETS) | (F.sum("n_shingles") > MOST_SHINGLES)
+    large = stored(regions.groupBy("region").agg(is_large.alias("large")).where("large").select("region"), "near_duplicates")
+    return regions.join(large, "region", "left_anti"), regions.join(large, "region")
+
+
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_id, shingle``: the rarest shingles of whole sets, as many as a linked set may lack, and one more."""
+    size = F.size("shingles")
+    held = sets.select(F.col("doc_id").alias("set_id"), (size - F.ceil(size * percent / 100) + 1).alias("first"), F.explode("shingles").alias("shingle"))
+    counts = held.groupBy("shingle").agg(F.count("*").alias("n"))
+    rarest = Window.partitionBy("set_id").orderBy("n", "shingle")
+    rare = held.join(counts, "shingle").withColumn("place", F.row_number().over(rarest)).where("place <= first AND n > 1")
+    return stored(rare.select("set_id", "shingle"), "near_duplicates")
+
+
+def _linked_by_pivots(whole: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
+    """``set_id, linked_id``: the smallest set that each set of some large regions is linked to, directly or not.
+
+    In each round some sets of a region become pivots and are compared with all its sets that were none before, in
+    blocks that each fit one task.  Pivots come from outside the region's largest group, and the region is done when
+    only that group is left.  Four times as many are taken in every round, so most near copies are in one group
+    before there are many pivots, and there are few rounds.
+    """
+    state = regions.select("doc_id", "region", "n_shingles", F.col("doc_id").alias("linked_id"), F.lit(True).alias("is_open"))
+    state, most = stored(state, "near_duplicates"), 1
+
+    def compare(block: pa.Table) -> pa.Table:
+        edges, is_pivot = np.zeros((0, 2), np.int64), block["is_pivot"]
+        sets, pivots = block.filter(pc.invert(is_pivot)), block.filter(is_pivot)
+        if len(sets) and len(pivots):
+            shingles, others = (pa.concat_arrays(t["shingles"].chunks) for t in (sets, pivots))
+            groups, pivot_groups = (t["linked_id"].to_numpy() for t in (sets, pivots))
+            sizes = shingles.value_lengths().to_numpy()
+            numbers, members = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
+            starts, found = np.cumsum([0, *sizes])[:-1], []
+            for own, group in zip(others, pivot_groups):
+                own = own.values.to_numpy()
+                common = np.add.reduceat(np.isin(numbers, own)[members], starts, dtype=np.int64)
+                linked = np.unique(groups[(100 * common >= percent * (sizes + len(own) - common)) & (groups != group)])
+                found.append(np.stack([np.full(len(linked), group), linked], axis=1))
+            edges = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"src": edges[:, 0], "dst": edges[:, 1]})
+
+    while True:
+        groups = state.where("is_open").groupBy("region", "linked_id").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+        largest = groups.groupBy("region").agg(F.max_by("linked_id", F.struct("n", "linked_id")).alias("largest"), F.sum("n").alias("n"), F.sum("size").alias("size"), F.max("n").alias("most"))
+        undone = stored(largest.where("n > most"), "near_duplicates")
+        if undone.isEmpty():
+            return state.select(F.col("doc_id").alias("set_id"), "linked_id")
+        blocks = F.ceil(F.greatest(F.col("n") / MOST_SETS, F.col("size") / MOST_SHINGLES)).cast("int")
+        drawn = (F.col("linked_id") != F.col("largest")) & (F.pmod(F.xxhash64("doc_id", F.lit(most)), F.col("n") - F.col("most")) < most)
+        share = F.least(F.lit(1.0), most / (F.col("n") - F.col("most")))
+        pivot_blocks = F.ceil(blocks * share).cast("int")
+        place = lambda count: F.pmod(F.xxhash64("doc_id"), count).cast("int")
+        all_of = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
+        now = state.where("is_open").join(undone, "region").withColumns({"drawn": drawn, "blocks": blocks, "pivot_blocks": pivot_blocks})
+        now = stored(now.select("doc_id", "region", "linked_id", "drawn", "blocks", "pivot_blocks"), "near_duplicates")
+        sets = now.join(whole, "doc_id")
+        compared = sets.select("region", place(F.col("blocks")).alias("block"), all_of(F.col("pivot_blocks")).alias("pivot_block"), "linked_id", "shingles", F.lit(False).alias("is_pivot"))
+        pivots = sets.where("drawn").select("region", all_of(F.col("blocks")).alias("block"), place(F.col("pivot_blocks")).alias("pivot_block"), "linked_id", "shingles", F.lit(True).alias("is_pivot"))
+        edges = compared.unionByName(pivots).groupBy("region", "block", "pivot_block").applyInArrow(compare, "src long, dst long")
+        merged = connected_components(stored(edges.distinct(), "near_duplicates")).withColumnRenamed("node", "linked_id")
+        state = state.join(merged, "linked_id", "left").join(now.where("drawn").select("doc_id", "drawn"), "doc_id", "left")
+        is_open = F.col("is_open") & F.col("drawn").isNull()
+        state = stored(state.select("doc_id", "region", "n_shingles", F.coalesce("component", "linked_id").alias("linked_id"), is_open.alias("is_open")), "near_duplicates")
+        most *= 4
+
+
+def _regions(rare: DataFrame) -> DataFrame:
+    """``doc_id, region``: which sets are connected by the shingles in pairs of ``set_id`` and ``shingle``.
 
     Every set first moves to its smallest pivot.  That leaves few pairs of a large group for the search for
     components.
     """
+    near = rare.join(rare.groupBy("shingle").agg(F.min("set_id").alias("pivot")), "shingle").where("set_id > pivot")
+    near = stored(near.select("set_id", "pivot").distinct(), "near_duplicates")
     moved = near.groupBy("set_id").agg(F.min("pivot").alias("place"))
     roots = near.select(F.col("pivot").alias("set_id")).distinct().join(moved, "set_id", "left_anti")
     moved = stored(moved.unionByName(roots.withColumn("place", F.col("set_id"))), "near_duplicates")

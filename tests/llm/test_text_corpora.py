@@ -92,6 +92,42 @@ def test_near_duplicates_equal_all_pairs(docs, empty, rows, percent, length):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {d: (len(sets[d]), group[d]) for d in sets}
 
 
+def test_large_group_of_near_copies_is_not_joined_by_one_task(spark, monkeypatch):
+    rng, linked_sets = random.Random(4), near_duplicates.linked_sets
+
+    def of_small_region(sets, percent):
+        assert len(sets) < 300
+        return linked_sets(sets, percent)
+
+    monkeypatch.setattr(near_duplicates, "linked_sets", of_small_region)
+    text = [f"w{i}" for i in range(100)]
+    # each copy has one word of its own; the chain's last text is linked to the copies only through the one before
+    copies = [" ".join([*text[:at], f"own{i}", *text[at + 1 :]]) for i, at in enumerate(rng.choices(range(100), k=400))]
+    chain = [" ".join(text + [f"more{i}" for i in range(n)]) for n in (12, 30)]
+    apart = " ".join(text[:60] + [f"other{i}" for i in range(60)])
+    docs = spark.createDataFrame(list(enumerate([*copies, *chain, apart])), "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert groups == {**dict.fromkeys(range(402), 0), 402: 402}
+
+
+def test_large_group_of_near_copies_is_not_joined_by_one_task(spark, monkeypatch):
+    rng, linked_sets = random.Random(4), near_duplicates.linked_sets
+
+    def of_small_region(sets, percent):
+        assert len(sets) < 300
+        return linked_sets(sets, percent)
+
+    monkeypatch.setattr(near_duplicates, "linked_sets", of_small_region)
+    text = [f"w{i}" for i in range(100)]
+    # each copy has one word of its own; the chain's last text is linked to the copies only through the one before
+    copies = [" ".join([*text[:at], f"own{i}", *text[at + 1 :]]) for i, at in enumerate(rng.choices(range(100), k=400))]
+    chain = [" ".join(text + [f"more{i}" for i in range(n)]) for n in (12, 30)]
+    apart = " ".join(text[:60] + [f"other{i}" for i in range(60)])
+    docs = spark.createDataFrame(list(enumerate([*copies, *chain, apart])), "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert groups == {**dict.fromkeys(range(402), 0), 402: 402}
+
+
 def test_shared_passage_does_not_hold_sets_together():
     rng = np.random.default_rng(2)
     own = lambda n: np.unique(rng.integers(0, 1 << 62, n, np.uint64))
