@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,11 @@ CLASSES = WORDS // CLASS_SIZE
 #: Counts of this many frequent words go to every task; rarer words are looked up by a join.
 COUNTED = 100_000
 
-#: The net is trained on this many documents at most; word counts cover all documents.
-MOST_TRAINED = 2_000
-
 HIDDEN, LANES, WINDOW = 24, 64, 16
+
+#: Each training text is learnt in one of the rounds, after which the tasks' nets are averaged.  A task has about
+#: so many windows of words in all rounds; a small corpus is repeated until it has as many.
+ROUNDS, TASK_WINDOWS = 4, 800
 END = 0  # the end of a text is the first word of the net
 
 
@@ -107,29 +109,30 @@ class RecurrentNet:
             later = (d * update + d_kept @ self.weights["state"].T) * (words[t] != END)[:, None]
         return found, state
 
-    def train(self, stream: np.ndarray, epochs: int = 2, least_steps: int = 800, rate: float = 0.01) -> None:
-        """Truncated backpropagation: windows follow each other in every lane and hand on their last state.
+    def train(self, streams: Iterable[np.ndarray], rate: float, repeats: int) -> int:
+        """Truncated backpropagation over all words of the streams, whose number it returns.
 
-        A short stream is repeated until there were ``least_steps`` windows.
+        Windows follow each other in every lane and hand on their last state.
         """
-        length = (len(stream) - 1) // LANES
-        if length < 1:
-            return
-        lanes = np.stack([stream[i * length : (i + 1) * length + 1] for i in range(LANES)], axis=1)
-        windows = -(-length // WINDOW)
-        epochs = max(epochs, -(-least_steps // windows))
         mean = {k: np.zeros_like(w) for k, w in self.weights.items()}
-        square, n = {k: np.zeros_like(w) for k, w in self.weights.items()}, 0
-        for _ in range(epochs):
-            state = np.zeros((LANES, HIDDEN), np.float32)
-            for start in range(0, length, WINDOW):
-                found, state = self.gradients(lanes[start : start + WINDOW + 1], state)
-                n += 1
-                for k, g in found.items():
-                    g = np.clip(g / LANES, -1, 1)
-                    mean[k] += 0.1 * (g - mean[k])
-                    square[k] += 0.01 * (g * g - square[k])
-                    self.weights[k] -= rate * (1 - n / (epochs * windows + 1)) * (mean[k] / (1 - 0.9**n)) / (np.sqrt(square[k] / (1 - 0.99**n)) + 1e-6)
+        square, n, n_words = {k: np.zeros_like(w) for k, w in self.weights.items()}, 0, 0
+        for stream in streams:
+            n_lanes = min(LANES, -(-(len(stream) - 1) // WINDOW))
+            length = -(-(len(stream) - 1) // n_lanes)
+            n_words += len(stream) - 1
+            stream = np.pad(stream, (0, n_lanes * length + 1 - len(stream)), constant_values=END)
+            lanes = np.stack([stream[i * length : (i + 1) * length + 1] for i in range(n_lanes)], axis=1)
+            for _ in range(repeats):
+                state = np.zeros((n_lanes, HIDDEN), np.float32)
+                for start in range(0, length, WINDOW):
+                    found, state = self.gradients(lanes[start : start + WINDOW + 1], state)
+                    n += 1
+                    for k, g in found.items():
+                        g = np.clip(g / n_lanes, -1, 1)
+                        mean[k] += 0.1 * (g - mean[k])
+                        square[k] += 0.01 * (g * g - square[k])
+                        self.weights[k] -= rate * (mean[k] / (1 - 0.9**n)) / (np.sqrt(square[k] / (1 - 0.99**n)) + 1e-6)
+        return n_words
 
     def text_scores(self, words: np.ndarray, begins: np.ndarray) -> np.ndarray:
         """Log-probability of whole texts; each ends with ``END``, and its state is carried from start to end."""
@@ -164,6 +167,38 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _trained(learnt: DataFrame, numbered: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], n_tokens: int) -> RecurrentNet:
+    """A net that has learnt from all texts: tasks train on their own texts, and only averaged weights leave Spark."""
+    net, of_task = RecurrentNet(), TASK_WINDOWS * LANES * WINDOW
+    repeats, n_tasks = -(-of_task // max(n_tokens, 1)), max(1, n_tokens // of_task)
+
+    def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for _, _, words, begins in hashed_words(batch.column(0), 1 << 22):
+                yield np.concatenate([[END], np.insert(numbered(words)[0], begins[1:], END)])
+
+    def average(rows: pd.DataFrame) -> pd.DataFrame:
+        weights = np.stack([np.frombuffer(w, np.float32) for w in rows["weights"]])
+        mean = np.average(weights, axis=0, weights=rows["n"]).astype(np.float32)
+        return pd.DataFrame({"name": rows["name"][:1], "part": rows["part"][:1], "weights": [mean.tobytes()]})
+
+    for i in range(ROUNDS if n_tokens else 0):
+        rate = 0.01 * (1 - i / ROUNDS)
+
+        def train(batches: Iterator[pa.RecordBatch], net: RecurrentNet = net, rate: float = rate) -> Iterator[pa.RecordBatch]:
+            n = net.train(streams(batches), rate, repeats)
+            for name, w in net.weights.items() if n else ():
+                parts = [w.ravel()[a : a + 4096].tobytes() for a in range(0, w.size, 4096)]
+                yield pa.RecordBatch.from_pydict({"name": [name] * len(parts), "part": range(len(parts)), "n": [n] * len(parts), "weights": parts})
+
+        own = learnt.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == i).select("text").coalesce(n_tasks)
+        trained = own.mapInArrow(train, "name string, part long, n long, weights binary")
+        rows = trained.groupBy("name", "part").applyInPandas(average, "name string, part long, weights binary").orderBy("name", "part").collect()
+        for name, w in net.weights.items() if rows else ():
+            net.weights[name] = np.frombuffer(b"".join(r.weights for r in rows if r.name == name), np.float32).reshape(w.shape).copy()
+    return net
+
+
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every whole text.
 
@@ -195,14 +230,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
         found = known[at] == words
         return np.where(found, number[at], WORDS + 1), np.where(found, known_count[at], 0)
 
-    net = RecurrentNet()
-    sample = learnt.select("doc_id", F.xxhash64("doc_id").alias("draw")).orderBy("draw").limit(MOST_TRAINED)
-    sample = learnt.join(F.broadcast(sample), "doc_id").select("doc_id", "text").toPandas().sort_values("doc_id")
-    stream = [np.array([END])]
-    for _, _, words, begins in hashed_words(pa.array(sample["text"], pa.string())):
-        for a, b in zip(begins, begins[1:]):
-            stream += [numbered(words[a:b])[0], np.array([END])]
-    net.train(np.concatenate(stream))
+    net = _trained(learnt, numbered, total)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -110,24 +110,6 @@ def test_large_group_of_near_copies_is_not_joined_by_one_task(spark, monkeypatch
     assert groups == {**dict.fromkeys(range(402), 0), 402: 402}
 
 
-def test_large_group_of_near_copies_is_not_joined_by_one_task(spark, monkeypatch):
-    rng, linked_sets = random.Random(4), near_duplicates.linked_sets
-
-    def of_small_region(sets, percent):
-        assert len(sets) < 300
-        return linked_sets(sets, percent)
-
-    monkeypatch.setattr(near_duplicates, "linked_sets", of_small_region)
-    text = [f"w{i}" for i in range(100)]
-    # each copy has one word of its own; the chain's last text is linked to the copies only through the one before
-    copies = [" ".join([*text[:at], f"own{i}", *text[at + 1 :]]) for i, at in enumerate(rng.choices(range(100), k=400))]
-    chain = [" ".join(text + [f"more{i}" for i in range(n)]) for n in (12, 30)]
-    apart = " ".join(text[:60] + [f"other{i}" for i in range(60)])
-    docs = spark.createDataFrame(list(enumerate([*copies, *chain, apart])), "doc_id long, text string")
-    groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
-    assert groups == {**dict.fromkeys(range(402), 0), 402: 402}
-
-
 def test_shared_passage_does_not_hold_sets_together():
     rng = np.random.default_rng(2)
     own = lambda n: np.unique(rng.integers(0, 1 << 62, n, np.uint64))
@@ -214,3 +196,15 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
     scored = language_model.score_texts(spark.createDataFrame([*cycle, (400, None)], "doc_id long, text string"), F.col("doc_id") % 4 != 0)
     held_out = scored.where("doc_id % 4 = 0").agg(F.sum("score"), F.sum("base_score")).first()
     assert held_out[0] > 0.9 * held_out[1] and scored.count() == 401
+
+
+def test_language_model_learns_from_every_training_text(spark, monkeypatch):
+    seen, train = spark.sparkContext.accumulator(0), language_model.RecurrentNet.train
+
+    class Counting(language_model.RecurrentNet):
+        def train(self, streams, *args):
+            return train(self, (seen.add(int((s == language_model.END).sum()) - 1) or s for s in streams), *args)
+
+    monkeypatch.setattr(language_model, "RecurrentNet", Counting)
+    texts = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("one text number "), "id").alias("text"))
+    assert language_model.score_texts(texts, F.lit(True)).count() == 3000 and seen.value == 3000
