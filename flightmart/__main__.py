@@ -6,11 +6,13 @@ Jobs:
 * ``load``: copy seats as a snapshot table and flights as a table
   partitioned by the UTC date of actual departure.
 * ``mart``: answer the twenty questions and replace the results table.
+* ``nightly``: copy all relations into ``--database``, answer the questions from
+  the copies and replace the results table there.
 * ``stream``: apply the flight status feed to the flights table
   (processes what is available and stops, or runs every ``--every``).
 
 Sources are a folder of Parquet relations, a catalog prefix
-(``--catalog-prefix``), or for ``load`` a JDBC URL with ``--user`` and
+(``--catalog-prefix``), or for ``load`` and ``nightly`` a JDBC URL with ``--user`` and
 ``--password-file`` (the password is never taken on the command line).
 """
 
@@ -18,7 +20,7 @@ from __future__ import annotations
 
 import argparse
 
-from flightmart.plans import loads, mart
+from flightmart.plans import loads, mart, nightly
 from flightmart.session import builder
 from flightmart.sources.tables import TableSource
 from flightmart.streaming import feed
@@ -47,9 +49,10 @@ def _jdbc_options(args, slice_column: str | None) -> dict:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="flightmart")
-    parser.add_argument("job", choices=["load", "mart", "stream"])
+    parser.add_argument("job", choices=["load", "mart", "nightly", "stream"])
     parser.add_argument("--source", help="folder of Parquet relations or a jdbc: URL")
     parser.add_argument("--catalog-prefix", help="read catalog tables <prefix><relation> instead")
+    parser.add_argument("--database", default="default", help="where the nightly run keeps its tables")
     parser.add_argument("--seats-table", default="flightmart_wh_seats")
     parser.add_argument("--flights-table", default="flightmart_wh_flights")
     parser.add_argument("--results-table", default="flightmart_results")
@@ -75,6 +78,9 @@ def main(argv: list[str] | None = None) -> None:
             seats_options=_jdbc_options(args, None),
             flights_options=_jdbc_options(args, "flight_id"),
         )
+    elif args.job == "nightly":
+        options = {name: _jdbc_options(args, "flight_id" if name in ("flights_v", "ticket_flights") else None) for name in nightly.RELATIONS}
+        nightly.load_and_mart(spark, source, args.database, results_table=args.results_table, jdbc_options=options)
     elif args.job == "mart":
         mart.results_mart(spark, source, results_table=args.results_table)
     else:

@@ -52,3 +52,12 @@ def format_hours_minutes(total_minutes: "Column | str") -> Column:
         F.pmod(m, F.lit(60)).cast("string"),
         F.lit(":00"),
     )
+
+
+def format_interval(interval: Column) -> Column:
+    """Render a day-time interval as ``HH:MM:SS``, with days as hours (1 day 1:10:07 -> ``25:10:07``); null if negative."""
+    seconds = F.floor(F.unix_micros(F.timestamp_micros(F.lit(0)) + interval) / 1_000_000)
+    two = lambda part: F.lpad(part.cast("string"), 2, "0")
+    hours = F.floor(seconds / 3600).cast("string")
+    text = F.concat_ws(":", F.when(seconds < 36_000, F.lpad(hours, 2, "0")).otherwise(hours), two(F.floor(seconds / 60) % 60), two(seconds % 60))
+    return F.when(seconds >= 0, text)

@@ -29,6 +29,13 @@ def _floor_div(x: Column, d: int) -> Column:
     return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast("long")
 
 
+def parse_utc(text: Column) -> Column:
+    """The instant a text of date and time names, in UTC unless it has a zone of its own; null for any other text."""
+    # both casts name their zone, so the session's is never used; a time of day alone would count as today's
+    time = F.when(text.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}"), F.trim(text))
+    return F.coalesce(F.concat(time, F.lit("Z")).try_cast("timestamp"), F.concat(time, F.lit(" 00:00:00Z")).try_cast("timestamp"), F.when(time.rlike(r":.*[A-Za-z+-]"), time.try_cast("timestamp")))
+
+
 def utc_date(ts: "Column | str") -> Column:
     """Calendar date of an instant in UTC."""
     return F.date_from_unix_date(_floor_div(F.unix_micros(_col(ts)), MICROS_PER_DAY).cast("int"))

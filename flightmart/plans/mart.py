@@ -67,10 +67,14 @@ def answers(spark: SparkSession, source: "TableSource | str") -> DataFrame:
 
 
 def results_mart(
-    spark: SparkSession, source: "TableSource | str", results_table: str = "flightmart_results"
+    spark: SparkSession, source: "TableSource | str", results_table: str = "flightmart_results", ordered: bool = False
 ) -> DataFrame:
-    """Answer every question and replace ``results_table`` with the answers; returns the table."""
-    return publish_results(answers(spark, source), results_table)
+    """Answer every question and replace ``results_table`` with the answers.
+
+    Returns the table, whose rows have no order; with ``ordered``, sorted by question and answer.
+    """
+    published = publish_results(answers(spark, source), results_table)
+    return published.orderBy("id", "response") if ordered else published
 
 
 def _mart_sql() -> str:

@@ -13,9 +13,8 @@ the declared schema.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flightmart.sources.tables import SCHEMAS, TableSource, as_source, schema_of
+from flightmart.sources.tables import SCHEMAS, TableSource, as_source, conform
 
 
 def slice_predicates(column: str, lower: int, upper: int, slices: int) -> list[str]:
@@ -31,11 +30,6 @@ def slice_predicates(column: str, lower: int, upper: int, slices: int) -> list[s
     return preds
 
 
-def _conform(df: DataFrame, name: str) -> DataFrame:
-    schema = schema_of(name)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def extract_jdbc(
     spark: SparkSession,
     url: str,
@@ -58,7 +52,7 @@ def extract_jdbc(
         df = spark.read.jdbc(url, table, predicates=slice_predicates(slice_column, lower, upper, slices), properties=props)
     else:
         df = spark.read.jdbc(url, table, properties=props)
-    return _conform(df, name) if name in SCHEMAS else df
+    return conform(df, name) if name in SCHEMAS else df
 
 
 def extract_relation(

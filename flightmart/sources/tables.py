@@ -5,14 +5,23 @@ Every relation has a declared schema: the jobs never infer one.  A
 dataset per relation under a root folder (``{root}/{name}.parquet``) or
 as catalog tables named ``{prefix}{name}``.  Query functions accept a
 ``TableSource`` or a plain root path.
+
+Other tools may have written a catalog table with looser types: times as
+text, durations as intervals.  ``conform`` gives every declared column its
+declared type, whatever the session's time zone, so all jobs can read it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DayTimeIntervalType, StringType, StructType, TimestampNTZType, TimestampType
+
+from flightmart.functions.durations import format_interval
+from flightmart.functions.utc import parse_utc
+from flightmart.sources.warehouse import PARTITION_COLUMN
 
 # Declared column types of the airline relations, in source column order.
 SCHEMAS: dict[str, str] = {
@@ -28,6 +37,12 @@ SCHEMAS: dict[str, str] = {
         "update_id bigint, flight_id bigint, status string, actual_departure timestamp, "
         "actual_arrival timestamp, updated_at timestamp, received_at timestamp"
     ),
+    "bookings": "book_ref string, book_date timestamp, total_amount decimal(10,2)",
+    "boarding_passes": "ticket_no string, flight_id bigint, boarding_no int, seat_no string",
+    "flight_reports": (
+        "report_id bigint, version int, source_system string, flight_id bigint, status string, "
+        "actual_departure timestamp, actual_arrival timestamp, updated_at timestamp, received_at timestamp"
+    ),
     "airports": "airport_code string, airport_name string, city string, longitude double, latitude double, timezone string",
     "aircrafts": "aircraft_code string, model string, range int",
     "seats": "aircraft_code string, seat_no string, fare_conditions string",
@@ -49,6 +64,28 @@ def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
+def _typed(column: Column, have: DataType, want: DataType) -> Column:
+    if have == want:
+        return column
+    if isinstance(want, TimestampType) and isinstance(have, (StringType, TimestampNTZType)):
+        return parse_utc(column.cast("string"))
+    if isinstance(want, StringType) and isinstance(have, DayTimeIntervalType):
+        return format_interval(column)
+    return column.try_cast(want)
+
+
+def conform(df: DataFrame, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` with the declared columns of relation ``name`` in their order and types, then those of ``keep`` that it has.
+
+    Times without a zone are in UTC, and intervals become duration text.  A value that has no counterpart in the
+    declared type becomes null and its row stays.  Columns that have their type already are not touched, so filters
+    on them still reach the scan.
+    """
+    have = {f.name.lower(): f.dataType for f in df.schema}
+    declared = [_typed(df[f.name], have[f.name.lower()], f.dataType).alias(f.name) for f in schema_of(name)]
+    return df.select(*declared, *[c for c in keep if c in df.columns])
+
+
 @dataclass(frozen=True)
 class TableSource:
     """Where the source relations live.
@@ -72,10 +109,7 @@ class TableSource:
             df = spark.table(f"{self.catalog_prefix}{physical}")
             if name not in SCHEMAS:
                 return df
-            # Declared columns first, then any extra ones (such as the
-            # partition column of a warehouse table).
-            declared = [c.name for c in schema_of(name).fields]
-            return df.select(*declared, *[c for c in df.columns if c not in declared])
+            return conform(df, name, keep=(PARTITION_COLUMN,))
         if self.root is None:
             raise ValueError("TableSource needs a root folder or a catalog prefix")
         reader = spark.read
