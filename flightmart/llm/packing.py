@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from flightmart.llm.tokens import ID_TYPE, default_tokenizer, encoder, in_batches
+from flightmart.llm.tokens import ID_TYPE, default_tokenizer, in_batches, whole_encoder
 
 SEQUENCE_LENGTH = 1024
 END_ID = 2
@@ -34,7 +34,7 @@ def token_pieces(
     """``doc_id, piece, start, length, ids``: the ids of every text and an end id, cut where longer than ``longest``.
 
     All pieces but a document's first have the full length.  ``ids`` holds little-endian unsigned 32-bit
-    numbers.  A null text is empty and gives a piece with the end id alone.  Every input row gives its pieces,
+    numbers.  The string of a special token in a text stands for that token.  A null text is empty and gives a piece with the end id alone.  Every input row gives its pieces,
     also where ids repeat.  Other columns are not read.
     """
     path, end = tokenizer_file or default_tokenizer(), np.array([end_id], ID_TYPE).tobytes()
@@ -45,7 +45,7 @@ def token_pieces(
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for part in in_batches(texts):
                 rows = []
-                for doc_id, ids in zip(doc_ids[part], encoder(path).encode(texts[part])):
+                for doc_id, ids in zip(doc_ids[part], map(whole_encoder(path).encode, texts[part])):
                     ids += end
                     first = (len(ids) - 1) % width + 1
                     cuts = [0, *range(first, len(ids) + 1, width)]

@@ -1,7 +1,8 @@
-"""Byte-level BPE token ids, at the speed of a dictionary for words seen before."""
+"""Byte-level BPE token ids of texts."""
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from functools import lru_cache
@@ -21,8 +22,47 @@ MOST_PIECES = 1_000_000
 ID_TYPE = np.dtype("<u4")
 
 
+#: How texts fall into words before any tokens are merged.
+WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+class WholeEncoder:
+    """Encodes texts as the tokenizer does: the strings of special tokens in them stand for these tokens.
+
+    The ids come from the vocabulary's merge ranks, a file beside the tokenizer's, which takes half the time.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
+        from tiktoken import Encoding
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        with open(os.path.splitext(tokenizer_file)[0] + ".tiktoken", "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        special = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.ranks = Encoding("ranks", pat_str=WORD, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> bytes:
+        """The ids as little-endian unsigned 32-bit numbers."""
+        try:
+            ids = self.ranks.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # white space without end is too much for the pattern
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return np.asarray(ids, ID_TYPE).tobytes()
+
+
+@lru_cache(maxsize=2)
+def whole_encoder(tokenizer_file: str) -> WholeEncoder:
+    """One encoder per Python worker."""
+    return WholeEncoder(tokenizer_file)
+
+
 class Encoder:
-    """Encodes ordinary text: the strings of special tokens have no special meaning in it."""
+    """Encodes ordinary text: the strings of special tokens have no special meaning in it.
+
+    Words seen before come from a dictionary.
+    """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core

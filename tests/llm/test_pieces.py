@@ -57,3 +57,20 @@ def test_documents_of_a_folder(spark, data_dir, library):
     for r in found:
         ids = library.encode(texts[r.doc_id])
         assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (len(ids), sha(",".join(map(str, ids))), sha(library.decode(ids)))
+
+
+def test_packed_ids_are_those_of_the_tokenizer(spark):
+    """Special tokens within texts included, and white space that goes on too long for the pattern."""
+    from tokenizers import Tokenizer
+
+    from flightmart.llm.packing import END_ID, token_pieces
+    from flightmart.llm.tokens import default_tokenizer
+
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    texts = [*TEXTS, "a<|endoftext|>b", "<|endoftext", " " * 1_000_000, "it's DON'T ½²_x 12٣"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {}
+    for r in token_pieces(docs).orderBy("doc_id", "piece").collect():
+        assert r.start == len(found.setdefault(r.doc_id, b"")) // 4
+        found[r.doc_id] += r.ids
+    assert {i: np.frombuffer(ids, "<u4").tolist() for i, ids in found.items()} == {i: [*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID] for i, text in enumerate(texts)}
