@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +18,20 @@ from flightmart.llm.words import hashed_words
 WORDS, CLASS_SIZE = 2048, 64
 CLASSES = WORDS // CLASS_SIZE
 
-#: Counts of this many frequent words go to every task; rarer words are looked up by a join.
+#: Other counted words are in so many classes of about equal weight, within which counts decide; one more has the rest.
+COUNTED_CLASSES = 31
+OUTPUTS = CLASSES + COUNTED_CLASSES + 1
+
+#: About so many frequent words are known to every task with their counts; rarer words are looked up by a join.
 COUNTED = 100_000
 
-HIDDEN, LANES, WINDOW = 24, 64, 16
+#: Texts are learnt in so many lanes at once, fewer where a stream of them would have less than so many windows.
+HIDDEN, LANES, WINDOW, LEAST_WINDOWS = 24, 512, 16, 64
 
-#: Each training text is learnt in one of the rounds, after which the tasks' nets are averaged.  A task has about
-#: so many windows of words in all rounds; a small corpus is repeated until it has as many.
-ROUNDS, TASK_WINDOWS = 4, 800
-END = 0  # the end of a text is the first word of the net
+#: Each training text is learnt in one of the rounds of a pass, after which the tasks' nets are averaged.  A task has
+#: about so many words in all rounds.
+ROUNDS, TASK_WORDS, RATE = 4, 800_000, 0.03
+END, RARE = 0, WORDS + COUNTED_CLASSES  # the first and the last word of the net
 
 
 def held_out(doc_id: Column) -> Column:
@@ -42,14 +48,13 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
 
 
 class RecurrentNet:
-    """Words are numbers: frequent ones below ``WORDS``, then one for all counted and one for all rarer words."""
+    """Words are numbers: frequent ones below ``WORDS``, then one for each class of counted words and one for all others."""
 
     def __init__(self, seed: int = 5):
         rng = np.random.default_rng(seed)
         size = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-        outputs = CLASSES + 2
         self.weights = {
-            "input": size(WORDS + 2, 3 * HIDDEN), "state": size(HIDDEN, 3 * HIDDEN), "class": size(HIDDEN, outputs), "class_bias": np.zeros(outputs, np.float32),
+            "input": size(WORDS + COUNTED_CLASSES + 1, 3 * HIDDEN), "state": size(HIDDEN, 3 * HIDDEN), "class": size(HIDDEN, OUTPUTS), "class_bias": np.zeros(OUTPUTS, np.float32),
             "word": size(CLASSES, HIDDEN, CLASS_SIZE), "word_bias": np.zeros((CLASSES, CLASS_SIZE), np.float32),
         }
 
@@ -97,19 +102,23 @@ class RecurrentNet:
             steps.append((state, *gates))
         found = {name: np.zeros_like(w) for name, w in self.weights.items()}
         self.log_probabilities(np.concatenate([s[0] for s in steps]), words[1:].ravel(), found)
-        outer, later = found.pop("states").reshape(len(steps), -1, HIDDEN), np.zeros_like(state)
+        outer, later, d_given = found.pop("states").reshape(len(steps), -1, HIDDEN), np.zeros_like(state), []
         for t in reversed(range(len(steps))):
             (_, update, reset, new, kept), before = steps[t], past[t]
             d = outer[t] + later
             d_new = d * (1 - update) * (1 - new**2)
             d_gates = np.concatenate([d * (before - new) * update * (1 - update), d_new * kept * reset * (1 - reset)], axis=1)
             d_kept = np.concatenate([d_gates, d_new * reset], axis=1)
-            np.add.at(found["input"], words[t], np.concatenate([d_gates, d_new], axis=1))
+            d_given.append(np.concatenate([d_gates, d_new], axis=1))
             found["state"] += before.T @ d_kept
             later = (d * update + d_kept @ self.weights["state"].T) * (words[t] != END)[:, None]
+        given = words[:-1][::-1].ravel()
+        order = np.argsort(given, kind="stable")
+        occurring, begins = np.unique(given[order], return_index=True)
+        found["input"][occurring] = np.add.reduceat(np.concatenate(d_given)[order], begins)
         return found, state
 
-    def train(self, streams: Iterable[np.ndarray], rate: float, repeats: int) -> int:
+    def train(self, streams: Iterable[np.ndarray], rate: float) -> int:
         """Truncated backpropagation over all words of the streams, whose number it returns.
 
         Windows follow each other in every lane and hand on their last state.
@@ -117,21 +126,20 @@ class RecurrentNet:
         mean = {k: np.zeros_like(w) for k, w in self.weights.items()}
         square, n, n_words = {k: np.zeros_like(w) for k, w in self.weights.items()}, 0, 0
         for stream in streams:
-            n_lanes = min(LANES, -(-(len(stream) - 1) // WINDOW))
+            n_lanes = min(LANES, len(stream) // (WINDOW * LEAST_WINDOWS) + 1)
             length = -(-(len(stream) - 1) // n_lanes)
             n_words += len(stream) - 1
             stream = np.pad(stream, (0, n_lanes * length + 1 - len(stream)), constant_values=END)
             lanes = np.stack([stream[i * length : (i + 1) * length + 1] for i in range(n_lanes)], axis=1)
-            for _ in range(repeats):
-                state = np.zeros((n_lanes, HIDDEN), np.float32)
-                for start in range(0, length, WINDOW):
-                    found, state = self.gradients(lanes[start : start + WINDOW + 1], state)
-                    n += 1
-                    for k, g in found.items():
-                        g = np.clip(g / n_lanes, -1, 1)
-                        mean[k] += 0.1 * (g - mean[k])
-                        square[k] += 0.01 * (g * g - square[k])
-                        self.weights[k] -= rate * (mean[k] / (1 - 0.9**n)) / (np.sqrt(square[k] / (1 - 0.99**n)) + 1e-6)
+            state = np.zeros((n_lanes, HIDDEN), np.float32)
+            for start in range(0, length, WINDOW):
+                found, state = self.gradients(lanes[start : start + WINDOW + 1], state)
+                n += 1
+                for k, g in found.items():
+                    g = np.clip(g / n_lanes, -1, 1)
+                    mean[k] += 0.1 * (g - mean[k])
+                    square[k] += 0.01 * (g * g - square[k])
+                    self.weights[k] -= rate * (mean[k] / (1 - 0.9**n)) / (np.sqrt(square[k] / (1 - 0.99**n)) + 1e-6)
         return n_words
 
     def text_scores(self, words: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -167,10 +175,9 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _trained(learnt: DataFrame, numbered: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], n_tokens: int) -> RecurrentNet:
+def _trained(learnt: DataFrame, numbered: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], n_tokens: int, passes: int) -> RecurrentNet:
     """A net that has learnt from all texts: tasks train on their own texts, and only averaged weights leave Spark."""
-    net, of_task = RecurrentNet(), TASK_WINDOWS * LANES * WINDOW
-    repeats, n_tasks = -(-of_task // max(n_tokens, 1)), max(1, n_tokens // of_task)
+    net, n_tasks = RecurrentNet(), max(1, n_tokens // TASK_WORDS)
 
     def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
@@ -180,57 +187,74 @@ def _trained(learnt: DataFrame, numbered: Callable[[np.ndarray], tuple[np.ndarra
     def average(rows: pd.DataFrame) -> pd.DataFrame:
         weights = np.stack([np.frombuffer(w, np.float32) for w in rows["weights"]])
         mean = np.average(weights, axis=0, weights=rows["n"]).astype(np.float32)
-        return pd.DataFrame({"name": rows["name"][:1], "part": rows["part"][:1], "weights": [mean.tobytes()]})
+        return rows[:1].assign(n=rows["n"].sum(), weights=[mean.tobytes()])
 
-    for i in range(ROUNDS if n_tokens else 0):
-        rate = 0.01 * (1 - i / ROUNDS)
+    rounds = passes * ROUNDS if n_tokens else 0
+    for i in range(rounds):
+        rate = RATE * (1 - i / rounds)
 
         def train(batches: Iterator[pa.RecordBatch], net: RecurrentNet = net, rate: float = rate) -> Iterator[pa.RecordBatch]:
-            n = net.train(streams(batches), rate, repeats)
+            n, team = net.train(streams(batches), rate), TaskContext.get().partitionId() // 64
             for name, w in net.weights.items() if n else ():
                 parts = [w.ravel()[a : a + 4096].tobytes() for a in range(0, w.size, 4096)]
-                yield pa.RecordBatch.from_pydict({"name": [name] * len(parts), "part": range(len(parts)), "n": [n] * len(parts), "weights": parts})
-
-        own = learnt.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == i).select("text").coalesce(n_tasks)
-        trained = own.mapInArrow(train, "name string, part long, n long, weights binary")
-        rows = trained.groupBy("name", "part").applyInPandas(average, "name string, part long, weights binary").orderBy("name", "part").collect()
+                same = lambda value: [value] * len(parts)
+                yield pa.RecordBatch.from_pydict({"team": same(team), "name": same(name), "part": range(len(parts)), "n": same(n), "weights": parts})
+
+        own = learnt.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == i % ROUNDS).select("text").coalesce(n_tasks)
+        trained = own.mapInArrow(train, columns := "team long, name string, part long, n long, weights binary")
+        # first over the tasks of a team, then over the teams
+        rows = trained.groupBy("team", "name", "part").applyInPandas(average, columns).groupBy("name", "part").applyInPandas(average, columns)
+        rows = rows.orderBy("name", "part").collect()
         for name, w in net.weights.items() if rows else ():
             net.weights[name] = np.frombuffer(b"".join(r.weights for r in rows if r.name == name), np.float32).reshape(w.shape).copy()
     return net
 
 
-def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def frequent_words(counts: DataFrame) -> pd.DataFrame:
+    """``word, n``: the most frequent words, up to ``COUNTED``, by falling count; of words with one count all or none."""
+    sizes = counts.groupBy("n").count().orderBy(F.desc("n")).limit(COUNTED).toPandas()
+    enough = sizes["n"][sizes["count"].cumsum() <= COUNTED]
+    least = int(enough.min()) if len(enough) else 1 << 62
+    return counts.where(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+
+
+def score_texts(docs: DataFrame, training: Column, passes: int = 1, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every whole text.
 
     Words and one end per text are tokens, A-Z counts as a-z, and a null text has the end alone.  The model learns
-    from the rows where ``training`` holds.  ``base_score`` is the log10 probability by smoothed word counts.
-    ``score`` is that of the recurrent net, which predicts frequent words one by one and other words as one of two
-    classes, within which counts decide.  Rows that repeat an id share the sum of their rare words, so ids should be
-    unique; null ids are scored without theirs.
+    from the rows where ``training`` holds, ``passes`` times.  ``base_score`` is the log10 probability by smoothed word counts.
+    ``score`` is that of the recurrent net, which predicts frequent words one by one and other words by their class,
+    within which counts decide.  Rows that repeat an id share the sum of their rare words, so ids should be
+    unique; null ids are scored without theirs.  An empty table gives an empty one, and without training texts the net
+    has learnt nothing.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"), training.alias("training"))
     learnt = texts.where("training")
     counts = stored(word_counts(learnt), "language_model")
     n_texts = learnt.count()
     n_words, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(COUNTED).toPandas()
+    top = frequent_words(counts)
     frequency = top["n"].to_numpy()
     order = np.argsort(top["word"].to_numpy().view(np.uint64))
     known, known_count = top["word"].to_numpy().view(np.uint64)[order], frequency[order]
-    number = np.minimum(order + 1, WORDS)  # 0 is the end of a text, WORDS any other counted word
+    # 0 is the end of a text, then come the words predicted one by one, then the classes of the others
+    classed = frequency[WORDS - 1 :].cumsum()
+    other = np.minimum(classed * COUNTED_CLASSES // max(classed[-1:].sum(), 1), COUNTED_CLASSES - 1)
+    number = np.concatenate([np.arange(1, min(WORDS, len(top) + 1)), WORDS + other]).astype(np.int64)
+    class_total = np.bincount(other, frequency[WORDS - 1 :], COUNTED_CLASSES)
+    number = number[order]
     total, distinct = n_words + n_texts, n_distinct + (n_texts > 0)
-    middle_total = max(int(frequency[WORDS - 1 :].sum()), 1)
     rare_total = n_words - int(frequency.sum()) + n_distinct - len(top) + 1
 
     def numbered(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The net's number of each word and its count; rarer words have ``WORDS + 1`` and 0."""
+        """The net's number of each word and its count; rarer words have the last number and 0."""
         if not len(known):
-            return np.full(len(words), WORDS + 1), np.zeros(len(words), np.int64)
+            return np.full(len(words), RARE), np.zeros(len(words), np.int64)
         at = np.minimum(np.searchsorted(known, words), len(known) - 1)
         found = known[at] == words
-        return np.where(found, number[at], WORDS + 1), np.where(found, known_count[at], 0)
+        return np.where(found, number[at], RARE), np.where(found, known_count[at], 0)
 
-    net = _trained(learnt, numbered, total)
+    net = _trained(learnt, numbered, total, passes)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,9 +265,10 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
                 begins = begins + np.arange(len(begins))
                 text = np.repeat(np.arange(last - first), np.diff(begins))
                 of_text = lambda values: np.bincount(text, values, last - first)
-                rare, middle = numbers == WORDS + 1, numbers == WORDS
+                rare, middle = numbers == RARE, (numbers >= WORDS) & (numbers < RARE)
                 base = of_text(np.where(rare, 0, np.log10(n + 1)))
-                within = of_text(np.where(middle, np.log10(np.maximum(n, 1) / middle_total), 0) - rare * np.log10(rare_total))
+                shares = np.log10(n[middle] / class_total[numbers[middle] - WORDS])
+                within = np.bincount(text[middle], shares, last - first) - of_text(rare) * np.log10(rare_total)
                 values = [np.diff(begins), of_text(n > 0).astype(np.int64), base, net.text_scores(numbers, begins) / np.log(10) + within]
                 columns = [batch.column(0).slice(first, last - first), *map(pa.array, values)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base", "net"])

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flightmart.llm import chat, exact_dedup, fingerprints, language_model, line_dedup, mixing, near_duplicates, packing, text_quality, web_archive
+from flightmart.llm import chat, exact_dedup, fingerprints, language_model, line_dedup, mixing, near_duplicates, packing, text_quality, tokens, web_archive
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 VOCABULARY = [a + b for a in ("ba", "ko", "ri", "tu", "me", "sol") for b in ("n", "rat", "lim", "vo", "st", "Que")]
@@ -140,7 +140,7 @@ def test_linked_sets_keep_a_shingle_in_common(percent):
 
 def test_packed_pieces_rebuild_every_text(docs, rows):
     packed = packing.pack_pieces(packing.token_pieces(docs)).toPandas()
-    tokenizer = packing.encoder(packing.default_tokenizer())
+    tokenizer = tokens.encoder(tokens.default_tokenizer())
     texts = {d: t or "" for d, t, *_ in rows}
     for doc_id, pieces in packed.sort_values("piece").groupby("doc_id"):
         ids = np.frombuffer(b"".join(pieces["ids"]), "<u4")
@@ -208,3 +208,31 @@ def test_language_model_learns_from_every_training_text(spark, monkeypatch):
     monkeypatch.setattr(language_model, "RecurrentNet", Counting)
     texts = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("one text number "), "id").alias("text"))
     assert language_model.score_texts(texts, F.lit(True)).count() == 3000 and seen.value == 3000
+
+
+def test_word_count_scores_equal_brute_force(spark, monkeypatch):
+    """Few words are sent to all tasks, so most are looked up by the join."""
+    monkeypatch.setattr(language_model, "COUNTED", 20)
+    rng = random.Random(5)
+    texts = {i: prose(rng, rng.randint(0, 30)) + rng.choice(["", " Rare\tWORD", "\x85 x", f" w{i}"]) for i in range(60)} | {60: None, 61: "", 62: "never seen"}
+    learns = lambda i: i % 3 != 0 and i < 60
+    words = {i: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [None] for i, text in texts.items()}
+    counts = defaultdict(int)
+    for i in filter(learns, words):
+        for word in words[i]:
+            counts[word] += 1
+    total = sum(counts.values())
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = language_model.score_texts(docs, (F.col("doc_id") % 3 != 0) & (F.col("doc_id") < 60)).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        own = words[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), total)
+        base = sum(np.log10((counts.get(w, 0) + 1) / (total + len(counts) + 1)) for w in own)
+        assert abs(r.base_score - base) < 1e-6 and r.score < 0
+
+
+def test_language_model_of_no_texts(spark, empty):
+    assert language_model.score_texts(empty, F.lit(True)).count() == 0
+    unlearnt = language_model.score_texts(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), F.lit(False)).first()
+    assert (unlearnt.n_tokens, unlearnt.n_known, unlearnt.train_tokens) == (3, 0, 0)
