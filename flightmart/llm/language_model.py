@@ -42,9 +42,19 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Logarithm of the chosen column's share in every row, with exponentials in place of ``x`` and their sums."""
+    x -= x.max(axis=1, keepdims=True)
+    logs = x[np.arange(len(x)), chosen]
+    sums = np.exp(x, out=x).sum(axis=1)
+    return logs - np.log(sums), x, sums
+
+
+def _errors(chosen: np.ndarray, exponentials: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Shares less one for the chosen column: the gradient of the negative logarithm."""
+    exponentials /= sums[:, None]
+    exponentials[np.arange(len(chosen)), chosen] -= 1
+    return exponentials
 
 
 class RecurrentNet:
@@ -71,23 +81,22 @@ class RecurrentNet:
 
         With ``gradients``, adds those of the negative sum and puts those of the states under "states".
         """
-        w, rows = self.weights, np.arange(len(words))
+        w = self.weights
         classes = np.where(words < WORDS, words // CLASS_SIZE, words - WORDS + CLASSES)
-        logs = _log_softmax(states @ w["class"] + w["class_bias"])
-        total = logs[rows, classes].astype(np.float64)
+        logs, *shares = _softmax(states @ w["class"] + w["class_bias"], classes)
+        total = logs.astype(np.float64)
         if gradients is not None:
-            wrong = np.exp(logs)
-            wrong[rows, classes] -= 1
+            wrong = _errors(classes, *shares)
             gradients["class"], gradients["class_bias"], gradients["states"] = states.T @ wrong, wrong.sum(axis=0), wrong @ w["class"].T
         order = np.argsort(classes, kind="stable")
         bounds = np.searchsorted(classes[order], np.arange(CLASSES + 1))
         for c in np.flatnonzero(np.diff(bounds)):
             own = order[bounds[c] : bounds[c + 1]]
-            logs, place = _log_softmax(states[own] @ w["word"][c] + w["word_bias"][c]), words[own] % CLASS_SIZE
-            total[own] += logs[np.arange(len(own)), place]
+            place = words[own] % CLASS_SIZE
+            logs, *shares = _softmax(states[own] @ w["word"][c] + w["word_bias"][c], place)
+            total[own] += logs
             if gradients is not None:
-                wrong = np.exp(logs)
-                wrong[np.arange(len(own)), place] -= 1
+                wrong = _errors(place, *shares)
                 gradients["word"][c], gradients["word_bias"][c] = states[own].T @ wrong, wrong.sum(axis=0)
                 gradients["states"][own] += wrong @ w["word"][c].T
         return total
@@ -151,15 +160,16 @@ class RecurrentNet:
         time = np.arange(len(words)) - begins[text]
         order = np.argsort(time * len(lengths) + rank[text])  # all first words, all second words, ...
         given = np.where(time == 0, END, np.roll(words, 1))[order]
-        states, state, place = np.empty((len(words), HIDDEN), np.float32), np.zeros((len(lengths), HIDDEN), np.float32), 0
+        targets, scores, state, states = words[order], np.zeros(len(lengths)), np.zeros((len(lengths), HIDDEN), np.float32), []
+        scored = place = 0
         for active in np.bincount(time):
             state = self.step(given[place : place + active], state[:active])[0]
-            states[place : place + active] = state
+            states.append(state)
             place += active
-        scores, targets = np.zeros(len(lengths)), words[order]
-        for a in range(0, len(words), 1 << 16):
-            part = slice(a, a + (1 << 16))
-            scores += np.bincount(text[order[part]], self.log_probabilities(states[part], targets[part]), len(lengths))
+            if place - scored > 1 << 13 or place == len(words):  # about what fits the processor's cache
+                logs = self.log_probabilities(np.concatenate(states), targets[scored:place])
+                scores += np.bincount(text[order[scored:place]], logs, len(lengths))
+                scored, states = place, []
         return scores
 
 
@@ -258,7 +268,7 @@ def score_texts(docs: DataFrame, training: Column, passes: int = 1, id_column: s
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, words, begins in hashed_words(batch.column(1), 1 << 22):
+            for first, last, words, begins in hashed_words(batch.column(1), 1 << 23):
                 numbers, n = numbered(words)
                 ends = begins[1:]
                 numbers, n = np.insert(numbers, ends, END), np.insert(n, ends, n_texts)
