@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterable, Iterator
 from urllib.parse import urlsplit
@@ -27,15 +28,16 @@ def write_archives(pages: DataFrame, path: str) -> None:
     """Write one WARC record per row of ``page_id, url, html, captured_at`` to files in the new folder ``path``.
 
     Of pages with equal payloads of at least ``LEAST_REVISITED`` bytes, the one with the largest id is stored as a
-    response and the others as revisits that refer to it.  A null html is an empty payload.  Page ids are unique.
+    response and the others as revisits that refer to it.  Files are compressed.  A null html is an empty payload.  Page ids are unique.
     """
     payload = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), "captured_at", payload.alias("payload"), F.octet_length(payload).alias("bytes"))
-    pages = pages.withColumn("content", F.sha2("payload", 256))
-    large = F.col("bytes") >= LEAST_REVISITED
-    stored_once = pages.where(large).groupBy("content").agg(F.max("page_id").alias("original"))
-    pages = pages.join(stored_once, "content", "left")
-    revisits = large & (F.col("original") != F.col("page_id"))
+    # only large payloads look for their equals; the others, many of them empty, stay where they are
+    large = pages.where(F.col("bytes") >= LEAST_REVISITED).withColumn("content", F.sha2("payload", 256))
+    stored_once = large.groupBy("content").agg(F.max("page_id").alias("original"))
+    small = pages.where(F.col("bytes") < LEAST_REVISITED).withColumn("original", F.col("page_id"))
+    pages = large.join(stored_once, "content").drop("content").unionByName(small)
+    revisits = F.col("original") != F.col("page_id")
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     record_id = lambda page_id: F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
     record = F.concat(
@@ -51,7 +53,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.when(revisits, "").otherwise(F.col("payload")),
     )
     # a record ends with two line breaks, which the writer puts after every row
-    pages.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    pages.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(path)
 
 
 def url_key(url: str) -> str:
@@ -65,7 +67,7 @@ def url_key(url: str) -> str:
 
 
 def records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Offset, headers and payload of every record of an archive."""
+    """Offset, headers and payload of every record of an archive's content."""
     offset = 0
     while offset < len(content):
         end = content.index(b"\r\n\r\n", offset)
@@ -108,7 +110,7 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for file, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 rows = []
-                for offset, h, payload in records(content.as_py()):
+                for offset, h, payload in records(gzip.decompress(content.as_py())):
                     revisit = h["WARC-Type"] == "revisit"
                     digest = h["WARC-Payload-Digest"].removeprefix("sha1:")
                     if not revisit and hashlib.sha1(payload).hexdigest() != digest:
