@@ -21,6 +21,10 @@ def without_white_space(text: Column) -> Column:
     return reduce(lambda t, char: F.replace(t, F.lit(char), F.lit("")), WHITE_SPACE, F.coalesce(text, F.lit("")))
 
 
+def content_hash(content: Column) -> Column:
+    return F.unhex(F.md5(content))
+
+
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """For every document, which document of its group of equal texts stays.
 
@@ -36,7 +40,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     content = without_white_space(F.col("text"))
     hashed = stored(
         texts.select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("chars"), content.alias("content")).select(
-            "doc_id", "chars", F.unhex(F.md5("content")).alias("hash"), F.sha2("content", 256).alias("text_sha256")
+            "doc_id", "chars", content_hash(F.col("content")).alias("hash"), F.sha2("content", 256).alias("text_sha256")
         ),
         "exact_dedup",
     )
@@ -63,8 +67,10 @@ def _groups(hashed: DataFrame) -> DataFrame:
 
 def _members(texts: DataFrame, hashed: DataFrame, hashes: DataFrame) -> DataFrame:
     """The documents under the given hashes, with the text that is compared."""
-    members = hashed.join(hashes.select("hash"), "hash", "left_semi").select("doc_id", "hash")
-    return texts.join(members, "doc_id").select("doc_id", "hash", without_white_space(F.col("text")).alias("content"))
+    members = hashed.join(hashes.select("hash"), "hash", "left_semi").select("doc_id", "hash").distinct()
+    content = texts.select("doc_id", without_white_space(F.col("text")).alias("content"))
+    # an id may have other texts, which are not in the group
+    return content.withColumn("hash", content_hash(F.col("content"))).join(members, ["doc_id", "hash"])
 
 
 def _mixed_groups(texts: DataFrame, hashed: DataFrame, groups: DataFrame) -> DataFrame:
@@ -80,8 +86,8 @@ def _mixed_groups(texts: DataFrame, hashed: DataFrame, groups: DataFrame) -> Dat
 
 def _divided(texts: DataFrame, hashed: DataFrame, mixed: DataFrame) -> DataFrame:
     """``hashed`` with the text itself appended to the hash wherever different texts share one."""
-    own = _members(texts, hashed, mixed).select("doc_id", F.concat("hash", F.encode("content", "utf-8")).alias("longer")).distinct()
-    return hashed.join(own, "doc_id", "left").withColumn("hash", F.coalesce("longer", "hash")).drop("longer")
+    own = _members(texts, hashed, mixed).select("doc_id", "hash", F.concat("hash", F.encode("content", "utf-8")).alias("longer")).distinct()
+    return hashed.join(own, ["doc_id", "hash"], "left").withColumn("hash", F.coalesce("longer", "hash")).drop("longer")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,8 +62,9 @@ def without_spread_lines(docs: DataFrame, least_sites: int = LEAST_SITES, id_col
     repeats = lines.alias("l").join(spread.alias("s"), "line").where(~first)
     removals = stored(repeats.groupBy("l.doc_id").agg(F.collect_set("l.place").alias("places")), "line_dedup")
     removals = removals.select(F.col("doc_id").alias("removal_id"), F.col("places").alias("removal_places"))
-    kept = F.filter(_lines(docs[text_column]), lambda line, place: ~F.array_contains("removal_places", place))
-    text = F.when(F.col("removal_places").isNull(), docs[text_column]).otherwise(F.array_join(kept, "\n"))
+    places = removals["removal_places"]  # ``docs`` may have a column of this name
+    kept = F.filter(_lines(docs[text_column]), lambda line, place: ~F.array_contains(places, place))
+    text = F.when(places.isNull(), docs[text_column]).otherwise(F.array_join(kept, "\n"))
     # a merge join at every size: the list grows with the corpus
     joined = docs.join(removals.hint("merge"), docs[id_column] == removals["removal_id"], "left")
     return joined.select(*[text.alias(c) if c == text_column else docs[c] for c in docs.columns])

@@ -135,7 +135,8 @@ def repeat_by_epochs(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id")
     """The rows of ``docs``, each as often as the mix takes it."""
     times = mix.select(F.col("doc_id").alias("mixed_id"), F.col("epochs").alias("mixed_epochs")).where("mixed_epochs > 0").distinct()
     taken = docs.join(times, docs[id_column].eqNullSafe(times["mixed_id"]))
-    return taken.withColumn("mixed_copy", F.explode(F.sequence(F.lit(1).cast("long"), "mixed_epochs"))).select(*[docs[c] for c in docs.columns])
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), times["mixed_epochs"])).alias("mixed_copy")
+    return taken.select(*[docs[c] for c in docs.columns], copies).select(*[docs[c] for c in docs.columns])
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -236,3 +236,20 @@ def test_language_model_of_no_texts(spark, empty):
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
     unlearnt = language_model.score_texts(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), F.lit(False)).first()
     assert (unlearnt.n_tokens, unlearnt.n_known, unlearnt.train_tokens) == (3, 0, 0)
+
+
+def test_exact_duplicates_of_repeated_ids(spark):
+    """One row for each, also where an id has two texts."""
+    rows = [(1, "same text"), (1, "another"), (2, "same text"), (2, "another")]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.keep_id, r.group_size) for r in found] == [(1, 2)] * 4
+
+
+def test_other_columns_may_have_any_name(spark, docs):
+    """Among them the names that the jobs use themselves."""
+    clashing = docs.withColumns({name: F.lit("own") for name in ("removal_places", "removal_id", "mixed_epochs", "mixed_id", "mixed_copy", "line", "site", "size")})
+    cleaned = line_dedup.without_spread_lines(clashing, least_sites=2)
+    assert cleaned.columns == clashing.columns and cleaned.where("removal_places = 'own' AND removal_id = 'own'").count() == docs.count()
+    assert sorted(r.text or "" for r in cleaned.collect()) == sorted(r.text or "" for r in line_dedup.without_spread_lines(docs, least_sites=2).collect())
+    mixed = mixing.repeat_by_epochs(clashing, mix := mixing.mix_sources(clashing))
+    assert mixed.columns == clashing.columns and mixed.where("mixed_copy = 'own'").count() == mix.agg(F.sum("epochs")).first()[0]
