@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions.durations import duration_seconds
+from flightmart.functions.utc import whole_seconds_between
 from flightmart.operators.relations import arrived, distinct_flights
 from flightmart.plans.status import merged_status
 from flightmart.session import run_folder
@@ -35,7 +36,8 @@ def schedule_features(flights: DataFrame) -> DataFrame:
     micros = F.unix_micros("scheduled_departure")
     return flights.withColumns(
         {
-            "planned_minutes": duration_seconds("scheduled_duration") / 60.0,
+            # a duration that doesn't parse follows from the times
+            "planned_minutes": F.coalesce(duration_seconds("scheduled_duration"), whole_seconds_between("scheduled_arrival", "scheduled_departure")) / 60.0,
             "dep_hour": F.pmod(micros, F.lit(86_400_000_000)) / F.lit(3_600_000_000.0),
             "dep_weekday": F.pmod(F.floor(micros / F.lit(86_400_000_000)) + 3, F.lit(7)).cast("double"),
         }
@@ -109,7 +111,9 @@ def cancellation_model(
         .withColumn("label", (F.col("current_status") == "Cancelled").cast("double"))
         .fillna(0.0, ["planned_minutes"])
     )
-    train = data.where(F.col("scheduled_departure") < F.lit(cutoff))
+    # flights whose fate is open teach nothing
+    known = F.col("current_status").isin("Departed", "Arrived", "Cancelled")
+    train = data.where((F.col("scheduled_departure") < F.lit(cutoff)) & known)
     test = data.where(F.col("scheduled_departure") >= F.lit(cutoff))
     classifier = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
     model = Pipeline(stages=_encoders(["planned_minutes", "dep_hour", "dep_weekday"]) + [classifier]).fit(train)

@@ -10,6 +10,7 @@ partitions (one flight can carry a tenth of all legs).
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark import StorageLevel
@@ -77,6 +78,11 @@ def state_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "flightmart", *parts])
 
 
+def lasting_folder(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A folder under the checkpoint root that every run of a job on the same inputs finds again."""
+    return state_path(spark, job, hashlib.sha256("\n".join(inputs).encode()).hexdigest()[:32])
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return state_path(spark, job, uuid.uuid4().hex)

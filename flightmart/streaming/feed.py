@@ -2,8 +2,8 @@
 
 The feed is a folder of Parquet files of ``flight_updates`` rows in
 order of receipt.  Every job runs with a checkpoint location in the
-shared checkpoint folder, so it can stop and restart without losing or
-re-applying a message; the default trigger processes what is available
+shared checkpoint folder, the same one for every run of a job on one feed and
+table, so it can stop and restart without losing or re-applying a message; the default trigger processes what is available
 and stops (``availableNow``), and a long-running deployment passes a
 processing-time trigger instead.
 
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.utc import utc_hour_start, whole_minutes_between
 from flightmart.operators.relations import distinct_flights
 from flightmart.plans.status import apply_states, fold_states, latest_state
-from flightmart.session import run_folder
+from flightmart.session import lasting_folder
 from flightmart.sources.tables import TableSource, as_source, read_table, schema_of
 from flightmart.sources.warehouse import replace_table
 from flightmart.streaming.batchlog import BatchLog
@@ -79,7 +79,7 @@ def flight_updates_stream_merge(
     snapshot_every: int = 50,
 ) -> DataFrame:
     """Stream the status feed into the flights table; returns the table once the available feed is applied."""
-    state_dir = state_dir or run_folder(spark, "flight_updates_stream_merge")
+    state_dir = state_dir or lasting_folder(spark, "flight_updates_stream_merge", _feed_folder(source), file_pattern, table)
     log = BatchLog(f"{state_dir}/states", snapshot_every=snapshot_every)
     feed = status_feed(spark, _feed_folder(source), file_pattern, max_files_per_trigger)
 
@@ -119,7 +119,7 @@ def hourly_departures_stream(
     snapshot_every: int = 50,
 ) -> DataFrame:
     """Departed flights per origin city and UTC hour, updated by late messages however late."""
-    state_dir = state_dir or run_folder(spark, "hourly_departures_stream")
+    state_dir = state_dir or lasting_folder(spark, "hourly_departures_stream", _feed_folder(source), file_pattern, table)
     log = BatchLog(f"{state_dir}/counts", snapshot_every=snapshot_every)
     flights = read_table(spark, source, "flights_v")
     feed = status_feed(spark, _feed_folder(source), file_pattern, max_files_per_trigger)
@@ -166,7 +166,7 @@ def watermarked_departure_counts(
     the following batch on).  Hours the watermark has not yet passed are
     not in the output.
     """
-    state_dir = state_dir or run_folder(spark, "watermarked_departure_counts")
+    state_dir = state_dir or lasting_folder(spark, "watermarked_departure_counts", _feed_folder(source), file_pattern, table)
     log = BatchLog(f"{state_dir}/closed_hours")
     flights = read_table(spark, source, "flights_v")
     origin = distinct_flights(flights).select("flight_id", "departure_city")
@@ -211,7 +211,7 @@ def delayed_departure_alerts(
     restart (emitted alerts are logged per batch).  The returned table is
     the settled result from every flight's earliest departure message.
     """
-    state_dir = state_dir or run_folder(spark, "delayed_departure_alerts")
+    state_dir = state_dir or lasting_folder(spark, "delayed_departure_alerts", _feed_folder(source), file_pattern, table)
     firsts = BatchLog(f"{state_dir}/first_departures", snapshot_every=snapshot_every)
     emitted = BatchLog(f"{state_dir}/emitted")
     flights = distinct_flights(read_table(spark, source, "flights_v")).select(

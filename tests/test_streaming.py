@@ -5,8 +5,10 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from flightmart.plans import status
+from flightmart.session import lasting_folder
 from flightmart.sources.tables import read_table
 from flightmart.streaming import feed
 
@@ -181,3 +183,18 @@ def test_feed_may_be_a_folder_of_part_files(spark, data_dir):
         got = job(spark, folder, table="t_from_parts").collect()
         assert got
         assert_same_bag(got, job(spark, f"{data_dir}/sf0.001", table="t_from_file").collect())
+
+
+def test_default_starts_go_on_where_the_last_one_stopped(spark, data_dir):
+    """The second start finds nothing new, and a file that arrives later is all that the third one reads."""
+    folder = tempfile.mkdtemp(prefix="flightmart-feed-")
+    updates = spark.read.parquet(f"{data_dir}/sf0.001/flight_updates.parquet")
+    spark.read.parquet(f"{data_dir}/sf0.001/flights_v.parquet").write.parquet(f"{folder}/flights_v.parquet")
+    middle = updates.approxQuantile("update_id", [0.5], 0.0)[0]
+    for part, rows in enumerate((updates.where(F.col("update_id") <= middle), updates.where(F.col("update_id") > middle))):
+        rows.coalesce(1).write.mode("append").parquet(f"{folder}/flight_updates.parquet")
+        for _ in range(2):
+            found = feed.delayed_departure_alerts(spark, folder, table="t_default_alerts").collect()
+            batches = os.listdir(f"{lasting_folder(spark, 'delayed_departure_alerts', folder, feed.FEED_FILES, 't_default_alerts')}/checkpoint/commits".removeprefix("file:"))
+            assert len([b for b in batches if b.isdigit()]) == part + 1
+    assert {r.flight_id for r in found} == {r.flight_id for r in feed.delayed_departure_alerts(spark, f"{data_dir}/sf0.001").collect()}
