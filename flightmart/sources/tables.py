@@ -92,7 +92,7 @@ class TableSource:
 
     ``root``: folder with one Parquet dataset per relation.  ``catalog_prefix``:
     read catalog tables ``{catalog_prefix}{name}`` instead (for example
-    ``"bookings."`` or ``"school.bookings_"``).  ``names`` renames single
+    ``"bookings."`` or ``"airline.bookings_"``).  ``names`` renames single
     relations, e.g. ``{"flights_v": "flights"}``.
     """
 
