@@ -82,3 +82,17 @@ def party_classes(members: DataFrame, fingerprint=None) -> DataFrame:
         .select("book_ref", F.concat(F.lit("x:"), F.to_json(F.col("ids"))).alias("party_class"), "size")
     )
     return good.unionByName(bad_lists)
+
+
+def party_counts(members: DataFrame) -> DataFrame:
+    """(size, bookings) of every party: how many bookings have exactly these passengers, repeats counted.
+
+    ``members`` is as for ``party_classes``.  Each booking is reduced to its
+    size and three 64-bit hashes of its passengers, so counting parties
+    takes one pass over the members and no list of any booking is built.
+    Parties count as one when all 192 bits agree.
+    """
+    mult = members.groupBy("book_ref", "pid").agg(F.count(F.lit(1)).alias("mult"))
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "pid", "mult")).alias(f"hash_{seed}") for seed in range(3)]
+    parties = mult.groupBy("book_ref").agg(F.sum("mult").alias("size"), *hashes)
+    return parties.groupBy("size", "hash_0", "hash_1", "hash_2").agg(F.count(F.lit(1)).alias("bookings")).select("size", "bookings")

@@ -7,10 +7,10 @@ counts again); reports collapse exact copies first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.operators.parties import party_classes
+from flightmart.operators.parties import party_classes, party_counts
 from flightmart.operators.relations import distinct_legs, distinct_tickets
 from flightmart.sources.tables import TableSource, read_table
 
@@ -56,26 +56,26 @@ def bookings_above_mean(spark: SparkSession, source: "TableSource | str") -> Dat
     return sizes.agg(F.count_if(F.col("rows") * totals["bookings"] > totals["total"]).alias("bookings"))
 
 
-def _largest_party_classes(tickets: DataFrame) -> DataFrame:
+def _of_largest_parties(tickets: DataFrame, counted: Column) -> DataFrame:
+    """One row: the sum of ``counted`` over the parties of the largest size, where ``bookings`` is how many share a party.
+
+    Sums by size and a choice of the largest one need no second look at the tickets.
+    """
     members = tickets.where(F.col("passenger_id").isNotNull()).select("book_ref", F.col("passenger_id").alias("pid"))
-    sizes = booking_sizes(tickets)
-    largest = sizes.agg(F.max("size")).scalar()
-    biggest = sizes.where((F.col("size") == largest) & (F.col("size") > 0)).select("book_ref")
-    return party_classes(members.join(biggest, "book_ref", "left_semi"))
+    by_size = party_counts(members).groupBy("size").agg(F.sum(counted).alias("n"))
+    return by_size.agg(F.coalesce(F.max_by("n", "size"), F.lit(0)).cast("long").alias("n"))
 
 
 def repeated_parties(spark: SparkSession, source: "TableSource | str", min_repeats: int = 3) -> DataFrame:
     """Among bookings of the largest size, the number of distinct parties shared by at least ``min_repeats`` bookings."""
-    classes = _largest_party_classes(_tickets(spark, source))
-    per_class = classes.groupBy("party_class").agg(F.count(F.lit(1)).alias("bookings"))
-    return per_class.agg(F.count_if(F.col("bookings") >= min_repeats).alias("repeated_parties"))
+    repeated = F.when(F.col("bookings") >= min_repeats, 1).otherwise(0)
+    return _of_largest_parties(_tickets(spark, source), repeated).select(F.col("n").alias("repeated_parties"))
 
 
 def repeated_party_bookings(spark: SparkSession, source: "TableSource | str", min_repeats: int = 2) -> DataFrame:
     """Among bookings of the largest size, the number of bookings whose party is shared by at least ``min_repeats`` bookings."""
-    classes = _largest_party_classes(_tickets(spark, source))
-    per_class = classes.groupBy("party_class").agg(F.count(F.lit(1)).alias("n"))
-    return per_class.agg(F.coalesce(F.sum(F.when(F.col("n") >= min_repeats, F.col("n"))), F.lit(0)).cast("long").alias("bookings"))
+    shared = F.when(F.col("bookings") >= min_repeats, F.col("bookings")).otherwise(0)
+    return _of_largest_parties(_tickets(spark, source), shared).select(F.col("n").alias("bookings"))
 
 
 def party_manifest(spark: SparkSession, source: "TableSource | str", size: int = 3) -> DataFrame:
@@ -89,28 +89,18 @@ def party_manifest(spark: SparkSession, source: "TableSource | str", size: int =
 
 def booking_summary(spark: SparkSession, source: "TableSource | str") -> DataFrame:
     """One row per booking: distinct tickets, distinct passengers, distinct legs and their total fare."""
-    tickets = _tickets(spark, source)
+    tickets = distinct_tickets(_tickets(spark, source)).select("ticket_no", "book_ref", "passenger_id")
     legs = distinct_legs(read_table(spark, source, "ticket_flights"))
-    ticket_booking = tickets.select("ticket_no", "book_ref").distinct()
     per_ticket = legs.groupBy("ticket_no").agg(
         F.count(F.lit(1)).alias("legs"), F.sum("amount").alias("amount")
     )
-    leg_totals = (
-        per_ticket.join(ticket_booking, "ticket_no")
-        .groupBy("book_ref")
-        .agg(F.sum("legs").alias("legs"), F.sum("amount").cast("decimal(20,2)").alias("total_amount"))
-    )
-    # Rows equal in ticket_no are copies: one row per ticket leaves a single
-    # distinct aggregate (passengers), which Spark plans without expanding rows.
-    people = distinct_tickets(tickets).groupBy("book_ref").agg(
-        F.count(F.lit(1)).alias("tickets"), F.count_distinct("passenger_id").alias("passengers")
-    )
-    return people.join(leg_totals, "book_ref", "left").select(
-        "book_ref",
-        "tickets",
-        "passengers",
-        F.coalesce("legs", F.lit(0)).cast("long").alias("legs"),
-        "total_amount",
+    # One row per ticket leaves a single distinct aggregate (passengers),
+    # which Spark plans without expanding rows.
+    return tickets.join(per_ticket, "ticket_no", "left").groupBy("book_ref").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_distinct("passenger_id").alias("passengers"),
+        F.coalesce(F.sum("legs"), F.lit(0)).cast("long").alias("legs"),
+        F.sum("amount").cast("decimal(20,2)").alias("total_amount"),
     )
 
 
@@ -189,18 +179,16 @@ def passenger_name_conflicts(spark: SparkSession, source: "TableSource | str") -
 def passenger_contacts(spark: SparkSession, source: "TableSource | str") -> DataFrame:
     """Phone and email parsed from each ticket's JSON contact data.
 
-    ``get_json_object`` reads the top-level keys without building a map,
-    so malformed text, non-objects and repeated keys give nulls instead of
-    failing the job.
+    The whole text must be one JSON object, or both are null: single
+    quotes, text after the object and other kinds of JSON give nulls
+    instead of failing the job.
     """
     tickets = distinct_tickets(_tickets(spark, source))
-    is_object = F.trim(F.col("contact_data")).startswith("{")
-    return tickets.select(
-        "ticket_no",
-        "passenger_id",
-        F.when(is_object, F.get_json_object("contact_data", "$.phone")).alias("phone"),
-        F.when(is_object, F.get_json_object("contact_data", "$.email")).alias("email"),
-    )
+    # As the only element of a list, the text has to be complete: a parser stops after the first whole value.
+    listed = F.when(F.col("contact_data").rlike(r"}\s*$"), F.concat(F.lit("["), "contact_data", F.lit("]")))
+    objects = F.from_json(listed, "array<struct<phone string, email string>>", {"allowSingleQuotes": "false"})
+    contact = F.when(F.size(objects) == 1, objects[0])
+    return tickets.select("ticket_no", "passenger_id", contact["phone"].alias("phone"), contact["email"].alias("email"))
 
 
 # Reference SQL (DuckDB dialect, relations registered as views under their

@@ -21,7 +21,7 @@ def approx_distinct_passengers_per_route(
     spark: SparkSession, source: "TableSource | str", relative_sd: float = 0.01
 ) -> DataFrame:
     """Estimated distinct passengers per city pair on flights not cancelled."""
-    flights = distinct_flights(read_table(spark, source, "flights_v")).where(not_cancelled()).select(
+    flights = distinct_flights(read_table(spark, source, "flights_v").where(not_cancelled())).select(
         "flight_id", "departure_city", "arrival_city"
     )
     legs = read_table(spark, source, "ticket_flights").select("ticket_no", "flight_id")

@@ -75,7 +75,7 @@ def passenger_trips(spark: SparkSession, source: "TableSource | str", gap_hours:
     with the trip's legs, origin, final destination and times.
     """
     legs = _ordered_legs(spark, source)
-    holders = distinct_tickets(read_table(spark, source, "tickets")).where(F.col("passenger_id").isNotNull()).select(
+    holders = distinct_tickets(read_table(spark, source, "tickets").where(F.col("passenger_id").isNotNull())).select(
         "ticket_no", "passenger_id"
     )
     rows = legs.join(holders, "ticket_no")

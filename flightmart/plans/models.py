@@ -70,10 +70,9 @@ def actual_duration_model(
     route, aircraft, flight number and departure time, and adds it back to
     the schedule.
     """
-    flights = schedule_features(distinct_flights(read_table(spark, source, "flights_v")))
+    flights = schedule_features(distinct_flights(read_table(spark, source, "flights_v").where(arrived())))
     labelled = (
-        flights.where(arrived())
-        .withColumn("label_minutes", duration_seconds("actual_duration") / 60.0)
+        flights.withColumn("label_minutes", duration_seconds("actual_duration") / 60.0)
         .where(F.col("label_minutes").isNotNull() & F.col("planned_minutes").isNotNull())
         .withColumn("residual", F.col("label_minutes") - F.col("planned_minutes"))
     )

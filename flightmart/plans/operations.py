@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.durations import duration_minutes, duration_seconds
 from flightmart.functions.utc import (
     days_in_month,
+    instant,
     month_length,
     month_range,
     partition_days,
@@ -190,7 +191,7 @@ def long_haul_origins(spark: SparkSession, source: "TableSource | str", min_hour
 
 def on_time_performance(spark: SparkSession, source: "TableSource | str", late_after_minutes: int = 15) -> DataFrame:
     """Share of flights per flight number that left more than ``late_after_minutes`` late."""
-    flights = distinct_flights(_flights(spark, source)).where(has_left() & F.col("actual_departure").isNotNull())
+    flights = distinct_flights(_flights(spark, source).where(has_left() & F.col("actual_departure").isNotNull()))
     delay_us = F.unix_micros("actual_departure") - F.unix_micros("scheduled_departure")
     per_no = flights.groupBy("flight_no").agg(
         F.count(F.lit(1)).alias("flights"),
@@ -202,8 +203,8 @@ def on_time_performance(spark: SparkSession, source: "TableSource | str", late_a
 
 def airport_daily_traffic(spark: SparkSession, source: "TableSource | str") -> DataFrame:
     """Departures and arrivals per airport and UTC day (copies of flights collapsed)."""
-    flights = distinct_flights(_flights(spark, source))
-    dep = flights.where(has_left() & F.col("actual_departure").isNotNull()).select(
+    flights = distinct_flights(_flights(spark, source).where(has_left()))
+    dep = flights.where(F.col("actual_departure").isNotNull()).select(
         F.col("departure_airport").alias("airport_code"), utc_date("actual_departure").alias("day"),
         F.lit(1).alias("d"), F.lit(0).alias("a"),
     )
@@ -229,8 +230,8 @@ def schedule_adherence(
     ).withColumn("expected", F.array_contains("days_of_week", F.weekday("day") + 1))
     operated = (
         _flights(spark, source)
+        .where((F.col("scheduled_departure") >= instant(first_day)) & (F.col("scheduled_departure") < instant(last_day + dt.timedelta(days=1))))
         .select("flight_no", utc_date("scheduled_departure").alias("day"))
-        .where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
         .distinct()
         .withColumn("operated", F.lit(True))
     )
@@ -246,7 +247,7 @@ def aircraft_daily_utilization(spark: SparkSession, source: "TableSource | str")
     Copies of flights collapse to one; arrived flights without a parsable
     actual duration count as flights but add no minutes.
     """
-    flights = distinct_flights(_flights(spark, source)).where(has_left() & F.col("actual_departure").isNotNull())
+    flights = distinct_flights(_flights(spark, source).where(has_left() & F.col("actual_departure").isNotNull()))
     rows = flights.select(
         "aircraft_code",
         utc_date("actual_departure").alias("day"),

@@ -29,7 +29,7 @@ def flight_revenue(spark: SparkSession, source: "TableSource | str") -> DataFram
 
 def route_revenue(spark: SparkSession, source: "TableSource | str") -> DataFrame:
     """Flights, legs and fare revenue per city pair, flights not cancelled."""
-    flights = distinct_flights(read_table(spark, source, "flights_v")).where(not_cancelled())
+    flights = distinct_flights(read_table(spark, source, "flights_v").where(not_cancelled()))
     per_flight = distinct_legs(read_table(spark, source, "ticket_flights")).groupBy("flight_id").agg(
         F.count(F.lit(1)).alias("legs"), F.sum("amount").alias("revenue")
     )
@@ -47,7 +47,7 @@ def route_revenue(spark: SparkSession, source: "TableSource | str") -> DataFrame
 
 def revenue_rollup(spark: SparkSession, source: "TableSource | str") -> DataFrame:
     """Revenue by origin city, month and fare class with subtotals per (city, month), per city and overall."""
-    flights = distinct_flights(read_table(spark, source, "flights_v")).where(not_cancelled()).select(
+    flights = distinct_flights(read_table(spark, source, "flights_v").where(not_cancelled())).select(
         "flight_id", "departure_city", utc_month_start("scheduled_departure").alias("month")
     )
     per_class = distinct_legs(read_table(spark, source, "ticket_flights")).groupBy("flight_id", "fare_conditions").agg(
@@ -154,7 +154,7 @@ def route_load_by_month(spark: SparkSession, source: "TableSource | str") -> Dat
     seats_offered sums each flight's seat count (distinct seats of its
     aircraft type); seats_sold counts distinct legs on those flights.
     """
-    flights = distinct_flights(read_table(spark, source, "flights_v")).where(not_cancelled()).select(
+    flights = distinct_flights(read_table(spark, source, "flights_v").where(not_cancelled())).select(
         "flight_id", "departure_city", "arrival_city", "aircraft_code", utc_month_start("scheduled_departure").alias("month")
     )
     seats = dimension(
@@ -182,7 +182,7 @@ def route_fare_levels(spark: SparkSession, source: "TableSource | str") -> DataF
     need the fares themselves, which are grouped by (flight, class, fare)
     first.
     """
-    flights = distinct_flights(read_table(spark, source, "flights_v")).where(not_cancelled()).select(
+    flights = distinct_flights(read_table(spark, source, "flights_v").where(not_cancelled())).select(
         "flight_id", "departure_city", "arrival_city"
     )
     fares = (

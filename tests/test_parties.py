@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from flightmart.operators.parties import party_classes
+from flightmart.operators.parties import party_classes, party_counts
 
 
 def _members(spark):
@@ -46,3 +46,12 @@ def test_colliding_fingerprint_still_exact(spark):
         return F.lit(0).cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)")
 
     assert _classes(party_classes(members, fingerprint=constant)) == _expected(rows)
+
+
+def test_counts_of_parties_match_lists(spark):
+    members, rows = _members(spark)
+    size = {}
+    for booking, _ in rows:
+        size[booking] = size.get(booking, 0) + 1
+    expected = sorted((size[group[0]], len(group)) for group in _expected(rows))
+    assert sorted(map(tuple, party_counts(members).collect())) == expected

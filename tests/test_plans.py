@@ -2,7 +2,7 @@
 
 import pytest
 
-from flightmart.plans import bookings, mart, network, operations, passengers
+from flightmart.plans import bookings, mart, network, operations, passengers, revenue
 
 
 def _plan(df) -> str:
@@ -39,6 +39,33 @@ def test_day_range_reaches_the_scan(spark, data_dir):
     assert "LessThan(actual_departure" in plan
 
 
+@pytest.mark.parametrize(
+    "query, pushed",
+    [
+        (passengers.passenger_spend, "Not(EqualTo(status,Cancelled))"),
+        (passengers.passenger_flight_minutes, "EqualTo(status,Arrived)"),
+        (revenue.route_revenue, "Not(EqualTo(status,Cancelled))"),
+        (operations.on_time_performance, "In(status, [Arrived,Departed])"),
+        (operations.schedule_adherence, "GreaterThanOrEqual(scheduled_departure"),
+    ],
+)
+def test_filters_reach_the_scan_before_copies_are_removed(spark, data_dir, query, pushed):
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        assert pushed in _plan(query(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+
+
+def test_repeated_parties_read_tickets_once_and_start_no_job(spark, data_dir):
+    spark.sparkContext.setJobGroup("building", "repeated parties")
+    plans = [_plan(query(spark, f"{data_dir}/sf0.001")) for query in (bookings.repeated_parties, bookings.repeated_party_bookings)]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    assert [plan.count("FileScan") for plan in plans] == [1, 1]
+
+
 def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(operations.top_revenue_flights(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<flight_id:bigint,amount:decimal(10,2)>" in plan

@@ -207,7 +207,7 @@ def test_feed_quality_flags_backward_steps_and_conflicts(spark):
 
 
 def test_contacts_survive_odd_json(spark):
-    # Made-up contact strings: a repeated key, an array, broken text, a non-JSON line and null.
+    # Made-up contact strings: a repeated key, an array, broken text, a non-JSON line, null, single quotes, text after the object.
     t = [
         ticket("1", "B1", "a", contact='{"phone": "+71", "email": "a@x.example"}'),
         ticket("2", "B1", "b", contact='{"phone": "+72", "phone": "+73"}'),
@@ -215,6 +215,10 @@ def test_contacts_survive_odd_json(spark):
         ticket("4", "B1", "d", contact='{"phone": '),
         ticket("5", "B1", "e", contact="phone: +75"),
         ticket("6", "B1", "f", contact=None),
+        ticket("7", "B1", "g", contact="{'phone': '+77'}"),
+        ticket("8", "B1", "h", contact='{"phone": "+78"} and more'),
+        ticket("9", "B1", "i", contact='{"phone": "+79"}, {"phone": "+79"}'),
+        ticket("10", "B1", "j", contact='\n {"phone": "+80", "more": {"email": "no"}} '),
     ]
     root = write_tables(spark, {"tickets": t})
     got = {r.ticket_no: (r.phone, r.email) for r in bookings.passenger_contacts(spark, root).collect()}
@@ -222,3 +226,5 @@ def test_contacts_survive_odd_json(spark):
     assert got["2"][0] in ("+72", "+73") and got["2"][1] is None
     assert got["3"] == (None, None) and got["4"] == (None, None)
     assert got["5"] == (None, None) and got["6"] == (None, None)
+    assert got["7"] == (None, None) and got["8"] == (None, None) and got["9"] == (None, None)
+    assert got["10"] == ("+80", None)
