@@ -7,14 +7,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.llm.storage import stored
 
 #: Terms are used that occur in at least and at most these shares of the documents.
 RAREST, MOST_COMMON = 0.001, 0.1
 
-#: Random lexicons: a third each keep one term in 32, in 128 and in 512, so that short and long documents alike
-#: find lexicons that hold a few of their terms.
-LEXICONS, ONE_TERM_IN = 24, (32, 128, 512)
+#: Random lexicons: a quarter each keep one term in 8, in 32, in 128 and in 512, so that short and long documents
+#: alike find lexicons that hold a few of their terms.
+LEXICONS, ONE_TERM_IN = 28, (8, 32, 128, 512)
 
 
 def terms(text: Column) -> Column:
