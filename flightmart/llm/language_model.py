@@ -39,26 +39,33 @@ def held_out(doc_id: Column) -> Column:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
-
-def _softmax(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Logarithm of the chosen column's share in every row, with exponentials in place of ``x`` and their sums."""
-    x -= x.max(axis=1, keepdims=True)
-    logs = x[np.arange(len(x)), chosen]
-    sums = np.exp(x, out=x).sum(axis=1)
+    """In place of ``x``."""
+    np.exp(np.negative(x, out=x), out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
+
+
+def _softmax(x: np.ndarray, bias: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Logarithm of the chosen row's share in every column, with exponentials in place of ``x`` and their sums."""
+    x += bias[:, None]
+    x -= x.max(axis=0)
+    logs = x[chosen, np.arange(len(chosen))]
+    sums = np.exp(x, out=x).sum(axis=0)
     return logs - np.log(sums), x, sums
 
 
 def _errors(chosen: np.ndarray, exponentials: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """Shares less one for the chosen column: the gradient of the negative logarithm."""
-    exponentials /= sums[:, None]
-    exponentials[np.arange(len(chosen)), chosen] -= 1
+    """Shares less one for the chosen row: the gradient of the negative logarithm."""
+    exponentials /= sums
+    exponentials[chosen, np.arange(len(chosen))] -= 1
     return exponentials
 
 
 class RecurrentNet:
-    """Words are numbers: frequent ones below ``WORDS``, then one for each class of counted words and one for all others."""
+    """Words are numbers: frequent ones below ``WORDS``, then one for each class of counted words and one for all others.
+
+    States have a column for every lane or text, so that each gate is one stretch of memory.
+    """
 
     def __init__(self, seed: int = 5):
         rng = np.random.default_rng(seed)
@@ -68,13 +75,18 @@ class RecurrentNet:
             "word": size(CLASSES, HIDDEN, CLASS_SIZE), "word_bias": np.zeros((CLASSES, CLASS_SIZE), np.float32),
         }
 
-    def step(self, words: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state, with the gates on the way to it."""
-        given, kept = self.weights["input"][words], state @ self.weights["state"]
-        gates = _sigmoid(given[:, : 2 * HIDDEN] + kept[:, : 2 * HIDDEN])
-        update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(given[:, 2 * HIDDEN :] + reset * kept[:, 2 * HIDDEN :])
-        return new + update * (state - new), update, reset, new, kept[:, 2 * HIDDEN :]
+    def step(self, given: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The next state, with the gates on the way to it; ``given`` has the input weights of the words."""
+        kept = self.weights["state"].T @ state
+        gates = _sigmoid(given[: 2 * HIDDEN] + kept[: 2 * HIDDEN])
+        kept = kept[2 * HIDDEN :]
+        new = gates[HIDDEN:] * kept
+        new += given[2 * HIDDEN :]
+        np.tanh(new, out=new)
+        after = state - new
+        after *= gates[:HIDDEN]
+        after += new
+        return after, gates, new, kept
 
     def log_probabilities(self, states: np.ndarray, words: np.ndarray, gradients: dict | None = None) -> np.ndarray:
         """Natural logarithm of each word's probability: that of its class, times that within a class of frequent words.
@@ -83,48 +95,58 @@ class RecurrentNet:
         """
         w = self.weights
         classes = np.where(words < WORDS, words // CLASS_SIZE, words - WORDS + CLASSES)
-        logs, *shares = _softmax(states @ w["class"] + w["class_bias"], classes)
+        order = np.argsort(classes.astype(np.int16), kind="stable")
+        states, words, classes = np.take(states, order, axis=1), words[order], classes[order]
+        logs, *shares = _softmax(w["class"].T @ states, w["class_bias"], classes)
         total = logs.astype(np.float64)
         if gradients is not None:
             wrong = _errors(classes, *shares)
-            gradients["class"], gradients["class_bias"], gradients["states"] = states.T @ wrong, wrong.sum(axis=0), wrong @ w["class"].T
-        order = np.argsort(classes, kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+            gradients["class"], gradients["class_bias"], of_states = states @ wrong.T, wrong.sum(axis=1), w["class"] @ wrong
+        bounds = np.searchsorted(classes, np.arange(CLASSES + 1))
         for c in np.flatnonzero(np.diff(bounds)):
-            own = order[bounds[c] : bounds[c + 1]]
+            own = slice(bounds[c], bounds[c + 1])
             place = words[own] % CLASS_SIZE
-            logs, *shares = _softmax(states[own] @ w["word"][c] + w["word_bias"][c], place)
+            logs, *shares = _softmax(w["word"][c].T @ states[:, own], w["word_bias"][c], place)
             total[own] += logs
             if gradients is not None:
                 wrong = _errors(place, *shares)
-                gradients["word"][c], gradients["word_bias"][c] = states[own].T @ wrong, wrong.sum(axis=0)
-                gradients["states"][own] += wrong @ w["word"][c].T
-        return total
+                gradients["word"][c], gradients["word_bias"][c] = states[:, own] @ wrong.T, wrong.sum(axis=1)
+                of_states[:, own] += w["word"][c] @ wrong
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        if gradients is not None:
+            gradients["states"] = np.take(of_states, back, axis=1)
+        return total[back]
 
     def gradients(self, words: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
         """Of one window (time by lane, with one more word at its end), and the state after it."""
-        steps, past = [], []
-        for now in words[:-1]:
-            state = state * (now != END)[:, None]  # a new text starts from nothing
-            past.append(state)
-            state, *gates = self.step(now, state)
-            steps.append((state, *gates))
+        given, goes_on = words[:-1], words[:-1] != END  # a new text starts from nothing
+        steps, lanes = given.shape
+        inputs = np.take(np.ascontiguousarray(self.weights["input"].T), given.ravel(), axis=1).reshape(-1, steps, lanes)
+        before, after, new, kept = (np.empty((HIDDEN, steps, lanes), np.float32) for _ in range(4))
+        gates = np.empty((2 * HIDDEN, steps, lanes), np.float32)
+        for t in range(steps):
+            before[:, t] = state * goes_on[t]
+            state, gates[:, t], new[:, t], kept[:, t] = self.step(inputs[:, t], before[:, t])
+            after[:, t] = state
         found = {name: np.zeros_like(w) for name, w in self.weights.items()}
-        self.log_probabilities(np.concatenate([s[0] for s in steps]), words[1:].ravel(), found)
-        outer, later, d_given = found.pop("states").reshape(len(steps), -1, HIDDEN), np.zeros_like(state), []
-        for t in reversed(range(len(steps))):
-            (_, update, reset, new, kept), before = steps[t], past[t]
-            d = outer[t] + later
-            d_new = d * (1 - update) * (1 - new**2)
-            d_gates = np.concatenate([d * (before - new) * update * (1 - update), d_new * kept * reset * (1 - reset)], axis=1)
-            d_kept = np.concatenate([d_gates, d_new * reset], axis=1)
-            d_given.append(np.concatenate([d_gates, d_new], axis=1))
-            found["state"] += before.T @ d_kept
-            later = (d * update + d_kept @ self.weights["state"].T) * (words[t] != END)[:, None]
-        given = words[:-1][::-1].ravel()
-        order = np.argsort(given, kind="stable")
-        occurring, begins = np.unique(given[order], return_index=True)
-        found["input"][occurring] = np.add.reduceat(np.concatenate(d_given)[order], begins)
+        self.log_probabilities(after.reshape(HIDDEN, -1), words[1:].ravel(), found)
+        outer, later = found.pop("states").reshape(after.shape), np.zeros_like(state)
+        update, reset = gates[:HIDDEN], gates[HIDDEN:]
+        # how the state's error reaches the new part, and from there the gates
+        to_new, to_update, to_reset = (1 - update) * (1 - new * new), (before - new) * update * (1 - update), kept * reset * (1 - reset)
+        d_new, d_kept = np.empty_like(new), np.empty_like(inputs)
+        for t in reversed(range(steps)):
+            d = outer[:, t] + later
+            np.multiply(d, to_new[:, t], out=d_new[:, t])
+            np.multiply(d, to_update[:, t], out=d_kept[:HIDDEN, t])
+            np.multiply(d_new[:, t], to_reset[:, t], out=d_kept[HIDDEN : 2 * HIDDEN, t])
+            np.multiply(d_new[:, t], reset[:, t], out=d_kept[2 * HIDDEN :, t])
+            later = (d * update[:, t] + self.weights["state"] @ d_kept[:, t]) * goes_on[t]
+        d_kept = d_kept.reshape(3 * HIDDEN, -1)
+        found["state"] = before.reshape(HIDDEN, -1) @ d_kept.T
+        of_words = [*d_kept[: 2 * HIDDEN], *d_new.reshape(HIDDEN, -1)]
+        found["input"] = np.stack([np.bincount(given.ravel(), values, len(found["input"])) for values in of_words], axis=1, dtype=np.float32, casting="same_kind")
         return found, state
 
     def train(self, streams: Iterable[np.ndarray], rate: float) -> int:
@@ -140,7 +162,7 @@ class RecurrentNet:
             n_words += len(stream) - 1
             stream = np.pad(stream, (0, n_lanes * length + 1 - len(stream)), constant_values=END)
             lanes = np.stack([stream[i * length : (i + 1) * length + 1] for i in range(n_lanes)], axis=1)
-            state = np.zeros((n_lanes, HIDDEN), np.float32)
+            state = np.zeros((HIDDEN, n_lanes), np.float32)
             for start in range(0, length, WINDOW):
                 found, state = self.gradients(lanes[start : start + WINDOW + 1], state)
                 n += 1
@@ -160,14 +182,14 @@ class RecurrentNet:
         time = np.arange(len(words)) - begins[text]
         order = np.argsort(time * len(lengths) + rank[text])  # all first words, all second words, ...
         given = np.where(time == 0, END, np.roll(words, 1))[order]
-        targets, scores, state, states = words[order], np.zeros(len(lengths)), np.zeros((len(lengths), HIDDEN), np.float32), []
-        scored = place = 0
+        targets, scores, state, states = words[order], np.zeros(len(lengths)), np.zeros((HIDDEN, len(lengths)), np.float32), []
+        inputs, scored, place = np.ascontiguousarray(self.weights["input"].T), 0, 0
         for active in np.bincount(time):
-            state = self.step(given[place : place + active], state[:active])[0]
+            state = self.step(np.take(inputs, given[place : place + active], axis=1), state[:, :active])[0]
             states.append(state)
             place += active
             if place - scored > 1 << 13 or place == len(words):  # about what fits the processor's cache
-                logs = self.log_probabilities(np.concatenate(states), targets[scored:place])
+                logs = self.log_probabilities(np.concatenate(states, axis=1), targets[scored:place])
                 scores += np.bincount(text[order[scored:place]], logs, len(lengths))
                 scored, states = place, []
         return scores

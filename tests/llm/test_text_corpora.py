@@ -253,3 +253,26 @@ def test_other_columns_may_have_any_name(spark, docs):
     assert sorted(r.text or "" for r in cleaned.collect()) == sorted(r.text or "" for r in line_dedup.without_spread_lines(docs, least_sites=2).collect())
     mixed = mixing.repeat_by_epochs(clashing, mix := mixing.mix_sources(clashing))
     assert mixed.columns == clashing.columns and mixed.where("mixed_copy = 'own'").count() == mix.agg(F.sum("epochs")).first()[0]
+
+
+def test_gradients_match_differences_of_the_score():
+    rng, net = np.random.default_rng(3), language_model.RecurrentNet()
+    words = rng.choice([language_model.END, 1, 2, 70, 700, language_model.WORDS + 3, language_model.RARE], (7, 5))
+    state = rng.normal(0, 0.5, (language_model.HIDDEN, 5)).astype(np.float32)
+    found, _ = net.gradients(words, state)
+
+    def loss() -> float:
+        now, total = state, 0.0
+        for given, following in zip(words, words[1:]):
+            now = net.step(net.weights["input"][given].T, now * (given != language_model.END))[0]
+            total -= net.log_probabilities(now, following).sum()
+        return total
+
+    for name, weights in net.weights.items():
+        change = found[name] * np.float32(0.02 / np.linalg.norm(found[name]))
+        net.weights[name] = weights + change
+        above = loss()
+        net.weights[name] = weights - change
+        slope = (above - loss()) / 2
+        net.weights[name] = weights
+        assert slope == pytest.approx(float((found[name] * change).sum()), rel=0.01), name
