@@ -5,7 +5,7 @@ All names, ids and amounts below are made up for the tests.
 
 from pyspark.sql import functions as F
 
-from flightmart.plans import bookings, mart, network, operations, passengers
+from flightmart.plans import bookings, mart, network, operations, passengers, quality
 
 from .tables import flight, leg, ticket, write_tables
 
@@ -228,3 +228,14 @@ def test_contacts_survive_odd_json(spark):
     assert got["5"] == (None, None) and got["6"] == (None, None)
     assert got["7"] == (None, None) and got["8"] == (None, None) and got["9"] == (None, None)
     assert got["10"] == ("+80", None)
+
+
+def test_orphaned_legs_are_quarantined_once_with_what_they_lack(spark):
+    legs = [leg("1", 1), leg("1", 1), leg("1", 9), leg("8", 1), leg("8", 9), leg("8", 9)]
+    root = write_tables(spark, {"tickets": [ticket("1", "B1", "a")], "flights_v": [flight(1)], "ticket_flights": legs})
+    clean = quality.clean_legs_load(spark, root, "edge_tickets", "edge_legs", "edge_orphans")
+    assert [(r.ticket_no, r.flight_id) for r in clean.collect()] == [("1", 1)]
+    orphans = spark.table("edge_orphans").collect()
+    assert sorted((r.ticket_no, r.flight_id, r.missing_ticket, r.missing_flight) for r in orphans) == [
+        ("1", 9, False, True), ("8", 1, True, False), ("8", 9, True, True),
+    ]
