@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.functions.utc import month_range, utc_month_start
-from flightmart.operators.relations import distinct_legs, distinct_tickets
+from flightmart.functions.utc import utc_month_start
+from flightmart.operators.relations import distinct_legs, tasks_for
 from flightmart.session import run_folder
-from flightmart.sources.tables import SCHEMAS, TableSource, read_table
+from flightmart.sources.tables import SCHEMAS, TableSource, read_table, schema_of
 
 #: One row per run, in the partition of its month.
 LOG = "bookings bigint, tickets bigint, legs bigint, amount decimal(20,2), month date"
@@ -44,19 +44,42 @@ class BookingWarehouse:
 
     def load(self, source: "TableSource | str", month: dt.date) -> None:
         """Add the bookings of one UTC month, the tickets of these bookings and the legs of these tickets."""
-        bookings = read_table(self.spark, source, "bookings").where(month_range("book_date", month.year, month.month))
-        self._write(bookings.dropDuplicates(["book_ref"]), "bookings", month)
+        self.add(by_month(self.spark, source, F.col("month") == F.lit(month)), month)
+
+    def add(self, arrivals: str, month: dt.date) -> None:
+        """Add one month of the rows that ``by_month`` has put in folder ``arrivals``, and log the run."""
         added = lambda name: self.read(name).where(F.col("month") == F.lit(month))
-        tickets = read_table(self.spark, source, "tickets").join(added("bookings").select("book_ref"), "book_ref", "left_semi")
-        self._write(distinct_tickets(tickets).select(*added("tickets").drop("month").columns), "tickets", month)
-        legs = read_table(self.spark, source, "ticket_flights").join(added("tickets").select("ticket_no"), "ticket_no", "left_semi")
-        self._write(distinct_legs(legs).select(*added("ticket_flights").drop("month").columns), "ticket_flights", month)
+        for name in ("bookings", "tickets", "ticket_flights"):
+            rows = self.spark.read.schema(self._schema(name)).parquet(f"{arrivals}/{name}").where(F.col("month") == F.lit(month))
+            self._write(rows, name, month)
         count = lambda name: added(name).agg(F.count(F.lit(1))).scalar()
         amount = added("ticket_flights").agg(F.sum("amount").cast("decimal(20,2)")).scalar()
         run = self.spark.range(1).select(count("bookings").alias("bookings"), count("tickets").alias("tickets"), count("ticket_flights").alias("legs"), amount.alias("amount"))
         self._write(run, "log", month)
 
 
+def by_month(spark: SparkSession, source: "TableSource | str", wanted: Column) -> str:
+    """Put the bookings of the ``wanted`` months, their tickets and their legs in a new folder, each partitioned by month.
+
+    The source is read and joined once for all months, so that the work doesn't grow with their number.
+    """
+    folder = run_folder(spark, "bookings_by_month")
+
+    def put(rows: DataFrame, name: str) -> DataFrame:
+        rows.select(*schema_of(name).names, "month").write.partitionBy("month").parquet(f"{folder}/{name}")
+        return spark.read.schema(f"{SCHEMAS[name]}, month date").parquet(f"{folder}/{name}")
+
+    bookings, tickets, legs = (read_table(spark, source, name) for name in ("bookings", "tickets", "ticket_flights"))
+    tasks = tasks_for(legs)
+    bookings = bookings.withColumn("month", utc_month_start("book_date")).where(wanted)
+    booked = put(bookings.repartition(tasks, "book_ref").dropDuplicates(["book_ref"]), "bookings").select("book_ref", "month")
+    # Copies of a ticket name the same booking, so they meet where tickets meet their bookings.
+    held = tickets.repartition(tasks, "book_ref").join(booked.repartition(tasks, "book_ref"), "book_ref")
+    sold = put(held.dropDuplicates(["book_ref", "ticket_no"]), "tickets").select("ticket_no", "month")
+    put(distinct_legs(legs, tasks).join(sold.repartition(tasks, "ticket_no"), "ticket_no"), "ticket_flights")
+    return folder
+
+
 def bookings_incremental_load(spark: SparkSession, source: "TableSource | str", warehouse: str | None = None) -> DataFrame:
     """Load every month of bookings after the last one loaded, a run per month; returns the log of all runs.
 
@@ -64,10 +87,10 @@ def bookings_incremental_load(spark: SparkSession, source: "TableSource | str",
     before it is loaded, as later runs go on after it.
     """
     tables = BookingWarehouse(spark, warehouse or run_folder(spark, "bookings_incremental_load"))
-    bookings, last = read_table(spark, source, "bookings"), tables.last_month()
-    months = bookings.select(utc_month_start("book_date").alias("month")).distinct()
-    for row in months.where(F.col("month") > F.lit(last) if last else F.col("month").isNotNull()).orderBy("month").collect():
-        tables.load(source, row.month)
+    last = tables.last_month()
+    arrivals = by_month(spark, source, F.col("month") > F.lit(last) if last else F.col("month").isNotNull())
+    for row in spark.read.schema(tables._schema("bookings")).parquet(f"{arrivals}/bookings").select("month").distinct().orderBy("month").collect():
+        tables.add(arrivals, row.month)
     return tables.read("log").select("month", "bookings", "tickets", "legs", "amount")
 
 

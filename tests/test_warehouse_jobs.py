@@ -6,6 +6,7 @@ import uuid
 
 import pytest
 
+from flightmart.plans import increments
 from flightmart.plans.forecast import final_sales_forecast
 from flightmart.plans.increments import BookingWarehouse, bookings_incremental_load
 from flightmart.plans.privacy import pseudonymous_trips_extract, pseudonyms
@@ -50,6 +51,13 @@ def test_months_are_loaded_once_each(spark, warehouse):
     assert contents(tables) == before
 
 
+def test_the_source_is_read_once_for_all_months(spark, monkeypatch):
+    reads, plain = [], increments.read_table
+    monkeypatch.setattr(increments, "read_table", lambda spark, source, name: reads.append(name) or plain(spark, source, name))
+    assert bookings_incremental_load(spark, write_tables(spark, SALES)).count() == 3
+    assert sorted(reads) == ["bookings", "ticket_flights", "tickets"]
+
+
 def test_a_failed_run_is_resumed(spark, warehouse, monkeypatch):
     folder, plain = write_tables(spark, SALES), BookingWarehouse._write
 
