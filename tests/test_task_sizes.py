@@ -1,10 +1,12 @@
 """Large tables are dealt out to more tasks, not to larger ones."""
 
 import re
+import uuid
 
 import pytest
 
 from flightmart.operators import relations
+from flightmart.plans import quality
 from flightmart.plans.passengers import flight_manifest
 
 from .tables import flight, leg, ticket, write_tables
@@ -32,3 +34,19 @@ def test_manifests_join_legs_and_tickets_where_they_are(spark, folder):
     found = flight_manifest(spark, folder)
     assert dealt(plan(found)) == 2 and plan(found).count("hashpartitioning(ticket_no") == 2
     assert sorted((r.flight_id, r.ticket_no) for r in found.collect()) == [(1, "1"), (1, "2"), (2, "1")]
+
+
+def test_clean_legs_are_written_by_as_many_tasks_as_they_need(spark, folder, monkeypatch):
+    plans, replace = {}, quality.replace_table
+
+    def noted(df, table):
+        plans[table.split("_")[0]] = plan(df)
+        return replace(df, table)
+
+    monkeypatch.setattr(quality, "replace_table", noted)
+    names = [f"{name}_{uuid.uuid4().hex[:8]}" for name in ("tickets", "legs", "orphans")]
+    found = quality.clean_legs_load(spark, folder, *names)
+    assert dealt(plans["legs"]) == 2 and dealt(plans["orphans"]) == 2
+    assert sorted((r.ticket_no, r.flight_id) for r in found.collect()) == [("1", 1), ("1", 2), ("2", 1)]
+    orphans = {(r.ticket_no, r.flight_id, r.missing_ticket, r.missing_flight) for r in spark.table(names[2]).collect()}
+    assert orphans == {("3", 1, True, False), ("2", 9, False, True)}
