@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from flightmart.functions.utc import whole_minutes_between
-from flightmart.operators.relations import distinct_flights, distinct_legs, distinct_tickets
+from flightmart.operators.relations import distinct_flights, distinct_legs, distinct_tickets, tasks_for
 from flightmart.sources.tables import TableSource, read_table
 
 
 def _ordered_legs(spark: SparkSession, source, *extra: str) -> DataFrame:
-    legs = distinct_legs(read_table(spark, source, "ticket_flights")).select("ticket_no", "flight_id")
+    rows = read_table(spark, source, "ticket_flights")
     flights = distinct_flights(read_table(spark, source, "flights_v")).select(
         "flight_id", "departure_city", "arrival_city", "scheduled_departure", "scheduled_arrival", *extra
     )
-    return legs.join(flights, "flight_id").withColumn("order_key", F.struct("scheduled_departure", "flight_id"))
+    # Dealt out by ticket after the join, all legs of a ticket are in one task and sorted once, whatever is done with them.
+    legs = distinct_legs(rows.select("ticket_no", "flight_id").join(flights, "flight_id"), tasks_for(rows))
+    return legs.withColumn("order_key", F.struct("scheduled_departure", "flight_id"))
 
 
 def ticket_itineraries(spark: SparkSession, source: "TableSource | str") -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from flightmart.operators import relations
 from flightmart.plans import quality
+from flightmart.plans.itineraries import ticket_itineraries
 from flightmart.plans.passengers import flight_manifest
 
 from .tables import flight, leg, ticket, write_tables
@@ -36,6 +37,12 @@ def test_manifests_join_legs_and_tickets_where_they_are(spark, folder):
     assert sorted((r.flight_id, r.ticket_no) for r in found.collect()) == [(1, "1"), (1, "2"), (2, "1")]
 
 
+def test_itineraries_sort_legs_by_ticket_once(spark, folder):
+    found = ticket_itineraries(spark, folder)
+    assert dealt(plan(found)) == 1 and plan(found).count("hashpartitioning(ticket_no") == 1
+    assert sorted((r.ticket_no, r.legs) for r in found.collect()) == [("1", 2), ("2", 1), ("3", 1)]
+
+
 def test_clean_legs_are_written_by_as_many_tasks_as_they_need(spark, folder, monkeypatch):
     plans, replace = {}, quality.replace_table
 
